@@ -254,7 +254,7 @@ def raw_to_daily_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_metrics_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four dashboard series per device type."""
-    return M.metrics_by_device(_cleaned(spark, data_dir))
+    return metrics_from_events(_cleaned(spark, data_dir), keys=["device_type"])
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

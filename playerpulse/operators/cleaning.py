@@ -166,7 +166,8 @@ def dedup_event_ids(df: DataFrame, key: str = "event_id", ts: Column | None = No
     ).select(*df.columns)
 
 
-def clean_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
+def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """The cleaning job as one lazy plan over raw event text.
 
     Steps, in order: rename header aliases, require the key columns, add
@@ -174,7 +175,9 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFram
     repeats, drop rows missing a key, normalize ids, strip categories, keep
     allowed types and devices, parse the timestamp and derive date and hour.
     With ``rules.dedup_by`` set, one row per that column is kept at the end.
-    Rows that normalization makes equal both stay.
+    Rows that normalization makes equal both stay.  Columns named in
+    ``keep`` (such as ``source_file``) are carried through and take part in
+    the exact-repeat removal, so repeats count once per value of them.
     """
     rules = rules or CleaningRules()
     df = null_tokens(raw, rules.null_tokens)
@@ -184,7 +187,7 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFram
     if "location" not in df.columns:
         df = df.withColumn("location", F.lit(None).cast("string"))
     df = (
-        df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS])
+        df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
         .transform(dedup_rows)
         .transform(drop_null_keys)
         .transform(normalize_ids)
@@ -193,7 +196,7 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFram
         .transform(filter_devices, rules.devices)
         .transform(parse_timestamps, rules.timestamp_formats)
         .transform(add_date_and_hour)
-        .select(*CLEANED_COLUMNS)
+        .select(*CLEANED_COLUMNS, *keep)
     )
     for key in rules.dedup_by:
         df = dedup_event_ids(df, key=key, tie_columns=[c for c in EVENT_COLUMNS if c != key])

@@ -14,6 +14,8 @@ per-task partial sums cross the network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +110,8 @@ def social_events(events: DataFrame) -> DataFrame:
     return events_of_type(events, SOCIAL)
 
 
-def player_day_summary(events: DataFrame) -> DataFrame:
-    """One row per player (null included) and non-null date.
+def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per player (null included), non-null date and extra ``keys``.
 
     Columns: ``first_ts``, ``last_ts``, ``events`` (rows with a timestamp),
     ``rows``, ``purchases``, ``revenue`` (exact decimal sum of payload
@@ -120,7 +122,7 @@ def player_day_summary(events: DataFrame) -> DataFrame:
     is_social = F.col("event_type") == F.lit(SOCIAL)
     day = (
         events.where(F.col("event_date").isNotNull())
-        .groupBy("player_id", "event_date")
+        .groupBy(*keys, "player_id", "event_date")
         .agg(
             F.min("event_timestamp").alias("first_ts"),
             F.max("event_timestamp").alias("last_ts"),
@@ -175,15 +177,15 @@ def session_durations(spans: DataFrame) -> DataFrame:
     )
 
 
-def daily_series(summary: DataFrame) -> DataFrame:
-    """Aggregate a player-day summary to one row per date.
+def daily_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Aggregate a player-day summary to one row per date and extra ``keys``.
 
     Columns: ``date``, ``dau``, ``sessions``, ``avg_duration`` (null without
     sessions), ``purchases``, ``revenue``, ``social``.  The mean duration is
     an exact integer sum of microseconds divided once, so it does not depend
     on partitioning or row order.
     """
-    return summary.groupBy(F.col("event_date").alias("date")).agg(
+    return summary.groupBy(*keys, F.col("event_date").alias("date")).agg(
         F.count("player_id").alias("dau"),
         F.count("session_micros").alias("sessions"),
         (F.sum("session_micros").cast("double")
@@ -261,3 +263,19 @@ def social_per_session(social: DataFrame, sessions: DataFrame) -> DataFrame:
     return social.join(sessions, "date", "inner").select(
         "date", (F.col("social_count") / F.col("sessions")).alias("social_per_session")
     )
+
+
+def approx_session_quantiles(durations: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Session count and approximate median and 90th percentile per date.
+
+    ``percentile_approx`` keeps a fixed-size mergeable sketch per date, so a
+    date with billions of sessions costs the same memory as a small one.
+    Its rank error is at most ``1 / accuracy`` of the date's sessions.
+    """
+    q = F.percentile_approx("duration_minutes", [0.5, 0.9], accuracy)
+    return (
+        durations.groupBy(F.col("date_only").alias("date"))
+        .agg(F.count(F.lit(1)).alias("sessions"), q.alias("_q"))
+        .select("date", "sessions", F.col("_q")[0].alias("p50_minutes"),
+                F.col("_q")[1].alias("p90_minutes"))
+    )

@@ -1,0 +1,3 @@
+"""Reference SQL for the queries, used by the tests as independent oracles."""
+
+ORACLE_SQL: dict[str, str] = {}
