@@ -24,6 +24,7 @@ from playerpulse.operators import sequencing as S
 from playerpulse.plans.cleaning_job import cleaning_stats as _cleaning_stats
 from playerpulse.plans.dashboard import daily_metrics as _daily_metrics
 from playerpulse.plans.dashboard import metrics_from_events
+from playerpulse.plans import storage
 from playerpulse.rules import rules_from_table
 from playerpulse.tables import CLEANING_RULES, EVENT_STORE, FILE_DELIVERIES, load, raw_events
 
@@ -247,9 +248,28 @@ def repair_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cleaned-event analytics -----------------------------------------------------
 
-def raw_to_daily_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four dashboard series computed over freshly cleaned events."""
-    return metrics_from_events(_cleaned(spark, data_dir))
+def raw_to_daily_metrics(spark: SparkSession, data_dir: str, table: str = "cleaned_events") -> DataFrame:
+    """Clean raw events, store them as ``table`` by date, and compute the four series from it."""
+    return storage.raw_to_daily_metrics(spark, raw_events(spark, data_dir), table)
+
+
+def write_event_table(spark: SparkSession, data_dir: str,
+                      table: str = "cleaned_events_store") -> DataFrame:
+    """Clean raw events, store them as a date-partitioned table, and read it back."""
+    return storage.store_cleaned_events(spark, raw_events(spark, data_dir), table)
+
+
+def session_table(spark: SparkSession, data_dir: str, table: str = "player_sessions") -> DataFrame:
+    """Write each player's daily session length from cleaned events as a table."""
+    return storage.write_session_table(spark, _cleaned(spark, data_dir), table)
+
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str,
+                             clean_table: str = "cleaned_events_checked",
+                             quarantine_table: str = "quarantined_events") -> DataFrame:
+    """Write clean rows and every rejected raw row with its reason; return the rejected."""
+    return storage.clean_with_quarantine(spark, raw_events(spark, data_dir, with_source=True),
+                                         clean_table, quarantine_table)
 
 
 def daily_metrics_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +360,3 @@ def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning step."""
     return Q.rejected_rows_by_reason(raw_events(spark, data_dir))
 
-
-def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row cleaning rejects, with its reason."""
-    return Q.quarantine(raw_events(spark, data_dir, with_source=True))

@@ -167,7 +167,7 @@ def dedup_event_ids(df: DataFrame, key: str = "event_id", ts: Column | None = No
 
 
 def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
-                 keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), drop_repeats: bool = True) -> DataFrame:
     """The cleaning job as one lazy plan over raw event text.
 
     Steps, in order: rename header aliases, require the key columns, add
@@ -178,6 +178,10 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
     Rows that normalization makes equal both stay.  Columns named in
     ``keep`` (such as ``source_file``) are carried through and take part in
     the exact-repeat removal, so repeats count once per value of them.
+    ``drop_repeats=False`` leaves exact repeats in, for callers that remove
+    them another way (a later one-row-per-id step makes them irrelevant).
+    On a streaming input the repeat removal is a stateful deduplication
+    across all micro-batches.
     """
     rules = rules or CleaningRules()
     df = null_tokens(raw, rules.null_tokens)
@@ -188,7 +192,7 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
         df = df.withColumn("location", F.lit(None).cast("string"))
     df = (
         df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
-        .transform(dedup_rows)
+        .transform(dedup_rows if drop_repeats else (lambda d: d))
         .transform(drop_null_keys)
         .transform(normalize_ids)
         .transform(trim_categories)

@@ -54,13 +54,15 @@ def top_players_by_events(events: DataFrame, k: int = 20) -> DataFrame:
     per_player = per_day.groupBy("player_id").agg(
         F.sum("n").alias("events"), F.count(F.lit(1)).alias("active_days")
     )
-    total = events.agg(F.count(F.lit(1))).scalar()
+    # The grand total is a one-row aggregate, joined to the k top rows.
+    total = per_player.agg(F.sum("events").alias("_total")).withColumn("_one", F.lit(1))
     top = per_player.orderBy(F.col("events").desc(), F.col("player_id").asc()).limit(k)
     order = Window.orderBy(F.col("events").desc(), F.col("player_id").asc())
-    return top.select(
+    ranked = top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "player_id", "events", "active_days",
-        (F.col("events") / total).alias("share"),
+        (F.col("events") / F.col("_total")).alias("share"),
     )
 
 

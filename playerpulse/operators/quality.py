@@ -78,12 +78,14 @@ def repair_event_store(store: DataFrame) -> DataFrame:
     """The stored table with date, hour and purchase amount recomputed per row.
 
     Dates and hours follow the analytics rule (null when the time does not
-    parse); purchases take their payload amount and other events 0.0.
+    parse); purchases take their payload amount and other events keep the
+    stored amount.
     """
     parsed = parse_event_time(F.col("event_timestamp"))
     return store.select(*STORED_COLUMNS).withColumns({
         "purchase_amount": F.when(F.col("event_type") == PURCHASE,
-                                  purchase_amount(F.col("event_details"))).otherwise(F.lit(0.0)),
+                                  purchase_amount(F.col("event_details")))
+        .otherwise(F.col("purchase_amount")),
         "event_date": F.to_date(parsed),
         "event_hour": F.hour(parsed).cast("int"),
     })
