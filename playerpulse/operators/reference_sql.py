@@ -406,3 +406,15 @@ c AS (SELECT copies, CASE
     WHEN {parsed_time('event_timestamp')} IS NULL THEN 'timestamp' END AS reason FROM g),
 u AS (SELECT 'duplicate' AS reason, copies - 1 AS n FROM c UNION ALL SELECT reason, 1 FROM c WHERE reason IS NOT NULL)
 SELECT reason, CAST(sum(n) AS BIGINT) AS rows FROM u GROUP BY reason HAVING sum(n) > 0"""
+
+# Every rejected raw row with its reason; among exact repeats the copy in the
+# smallest source file is the first one and the others are duplicates.
+QUARANTINE_REJECTED_ROWS_SQL = f"""WITH tok AS (SELECT {', '.join(f'{nulled(c)} AS {c}' for c in RAW_COLUMNS)},
+    source_file FROM game_events_raw),
+r AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(RAW_COLUMNS)} ORDER BY source_file) AS rn FROM tok),
+c AS (SELECT *, CASE WHEN rn > 1 THEN 'duplicate'
+    WHEN event_id IS NULL OR player_id IS NULL OR event_timestamp IS NULL OR event_type IS NULL THEN 'null_key'
+    WHEN {stripped('event_type')} NOT IN ({EVENT_TYPES_SQL}) THEN 'event_type'
+    WHEN device_type IS NULL OR {stripped('device_type')} NOT IN ({DEVICES_SQL}) THEN 'device_type'
+    WHEN {parsed_time('event_timestamp')} IS NULL THEN 'timestamp' END AS reason FROM r)
+SELECT {', '.join(RAW_COLUMNS)}, source_file, reason FROM c WHERE reason IS NOT NULL"""
