@@ -188,8 +188,8 @@ def daily_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return summary.groupBy(*keys, F.col("event_date").alias("date")).agg(
         F.count("player_id").alias("dau"),
         F.count("session_micros").alias("sessions"),
-        (F.sum("session_micros").cast("double")
-         / F.count("session_micros") / F.lit(float(MICROS_PER_MINUTE))).alias("avg_duration"),
+        (F.try_divide(F.sum("session_micros").cast("double"), F.count("session_micros"))
+         / F.lit(float(MICROS_PER_MINUTE))).alias("avg_duration"),
         F.sum("purchases").alias("purchases"),
         F.sum("revenue").cast("double").alias("revenue"),
         F.sum("social").alias("social"),
