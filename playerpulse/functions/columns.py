@@ -31,10 +31,11 @@ DEFAULT_NULL_TOKENS = (
 
 # Accepted event time text: date, space or T, time, optional 1-6 digit
 # fraction, optional zone designator (Z, UTC, +HH:MM, -HH:MM) after at most
-# one space.  The zone is matched so that it can be ignored.
+# one space.  Group 1 is the date, group 2 the time with its fraction; the
+# zone is matched so that it can be ignored.
 TIMESTAMP_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.[0-9]{1,6})? ?(Z|UTC|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
+    r" ?(?:Z|UTC|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
 # First "Amount:" followed by optional whitespace, "$", ASCII digits and an
@@ -66,18 +67,14 @@ def parse_event_time(text: Column, formats: Sequence[str] = ()) -> Column:
     to microseconds, optional zone designator that is ignored).  Impossible
     calendar values give null.  ``formats`` are extra datetime patterns tried
     in order after the default rule, e.g. ``"yyyy/MM/dd HH:mm:ss"``.
+
+    Two regex extractions do all the matching: an empty date group means the
+    text does not match, so no separate match test is needed.
     """
     s = strip_whitespace(text)
-    matched = s.rlike(TIMESTAMP_PATTERN)
-    wall = F.concat_ws(
-        " ",
-        F.regexp_extract(s, TIMESTAMP_PATTERN, 1),
-        F.concat(
-            F.regexp_extract(s, TIMESTAMP_PATTERN, 2),
-            F.regexp_extract(s, TIMESTAMP_PATTERN, 3),
-        ),
-    )
-    parsed = F.when(matched, wall.try_cast("timestamp_ntz"))
+    day = F.regexp_extract(s, TIMESTAMP_PATTERN, 1)
+    clock = F.regexp_extract(s, TIMESTAMP_PATTERN, 2)
+    parsed = F.when(day != "", F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
     candidates = [parsed] + [
         F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats
     ]

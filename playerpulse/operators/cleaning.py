@@ -182,6 +182,15 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
     them another way (a later one-row-per-id step makes them irrelevant).
     On a streaming input the repeat removal is a stateful deduplication
     across all micro-batches.
+
+    Every filter is a function of the raw row alone, and exact repeats share
+    their raw row, so filtering before the repeat removal gives the same
+    rows as filtering after it.  The plan therefore drops rows with a
+    missing key or a type or device off the allow-lists on the map side,
+    before the single shuffle of the repeat removal.  The time is parsed
+    once, also on the map side, and carried through the shuffle; rows whose
+    time does not parse are dropped just after it, so the parse is never
+    evaluated twice.
     """
     rules = rules or CleaningRules()
     df = null_tokens(raw, rules.null_tokens)
@@ -190,15 +199,20 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
     df = fill_missing_columns(df)
     if "location" not in df.columns:
         df = df.withColumn("location", F.lit(None).cast("string"))
-    df = (
-        df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
-        .transform(dedup_rows if drop_repeats else (lambda d: d))
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
+    valid = (
+        text.withColumn("_ts", parse_event_time(F.col("event_timestamp"), rules.timestamp_formats))
         .transform(drop_null_keys)
+        .where(strip_whitespace(F.col("event_type")).isin(list(rules.event_types))
+               & strip_whitespace(F.col("device_type")).isin(list(rules.devices)))
+    )
+    if drop_repeats:
+        valid = valid.dropDuplicates([*EVENT_COLUMNS, *keep])
+    df = (
+        valid.where(F.col("_ts").isNotNull())
         .transform(normalize_ids)
         .transform(trim_categories)
-        .transform(filter_event_types, rules.event_types)
-        .transform(filter_devices, rules.devices)
-        .transform(parse_timestamps, rules.timestamp_formats)
+        .withColumn("event_timestamp", F.col("_ts"))
         .transform(add_date_and_hour)
         .select(*CLEANED_COLUMNS, *keep)
     )

@@ -8,6 +8,7 @@ Parquet column pruning and filter pushdown do the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_EVENTS = "game_events_raw"
 FILE_DELIVERIES = "file_deliveries"
@@ -20,9 +21,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A dataset held in a few large row groups is read by a few tasks, and the
+    per-row work after the scan (token checks, regex parsing, partial
+    aggregation) then runs on those few cores only.  Such a scan is spread
+    round-robin over the default parallelism.  A large dataset already
+    yields many splits, so for it this is a no-op and adds no shuffle.
+    Rows are spread by a hash of all their columns rather than round-robin,
+    which would sort every partition first to stay deterministic on retry.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
+    return df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
 
 
 def raw_events(spark: SparkSession, data_dir: str, with_source: bool = False) -> DataFrame:
