@@ -324,12 +324,12 @@ def sequence_player_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_player_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's first event as Login and last as Logout."""
-    return S.label_player_boundaries(S.sequence_player_events(_cleaned(spark, data_dir)))
+    return S.label_player_boundaries(_cleaned(spark, data_dir))
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free new ids E0, E1, ... in player, then time order."""
-    return S.assign_event_ids(S.sequence_player_events(_cleaned(spark, data_dir)))
+    return S.assign_event_ids(_cleaned(spark, data_dir))
 
 
 def relabel_and_renumber_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,63 +38,85 @@ def _order(ts: str, ties: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ties]
 
 
-def sequence_player_events(events: DataFrame, ts: str = "event_timestamp",
-                           ties: Sequence[str] = SEQUENCE_TIES,
-                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``event_seq``: each player's rows numbered from 0 in time order.
-
-    Ties in time are broken by ``ties`` ascending, nulls first.  Rows are
-    ranked within (player, bucket); a running count of earlier buckets per
-    player, computed on the small bucket summary, turns ranks into
-    positions over the player's whole history.
+def _ranked_and_summary(events: DataFrame, ts: str, ties: Sequence[str],
+                        bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Rows ranked inside (player, bucket), and the per-bucket summary.
+
+    The summary holds, per player and bucket, the rows of earlier buckets
+    (``_offset``) and the player's total rows (``_total``).  Its windows
+    run per player over at most one row per active bucket, never over a
+    player's events.
     """
     bucketed = events.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
     local = Window.partitionBy("player_id", "_bucket").orderBy(*_order(ts, ties))
     ranked = bucketed.withColumn("_rank", F.row_number().over(local) - 1)
     sizes = bucketed.groupBy("player_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("player_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(
+    player = Window.partitionBy("player_id")
+    before = player.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    summary = sizes.select(
         "player_id", "_bucket",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(player).alias("_total"),
     )
-    joined = ranked.join(offsets, on=[
-        ranked["player_id"].eqNullSafe(offsets["player_id"]), ranked["_bucket"] == offsets["_bucket"]
-    ]).select(ranked["*"], offsets["_offset"])
-    return joined.select(
-        *[F.col(c) for c in events.columns],
-        (F.col("_offset") + F.col("_rank")).cast("long").alias("event_seq"),
-    )
+    return ranked, summary
 
 
-def label_player_boundaries(sequenced: DataFrame) -> DataFrame:
-    """Relabel each player's first event Login and last event Logout.
+def _attach(ranked: DataFrame, summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Join ranked rows to their bucket's summary row (null players match null)."""
+    cond = [ranked["player_id"].eqNullSafe(summary["player_id"]), ranked["_bucket"] == summary["_bucket"]]
+    extra = [summary[c] for c in summary.columns if c not in ("player_id", "_bucket")]
+    joined = ranked.join(summary, cond).select(*[ranked[c] for c in columns], ranked["_rank"], *extra)
+    return joined.withColumn("event_seq", (F.col("_offset") + F.col("_rank")).cast("long"))
 
-    A player's last position comes from a per-player count, a partial
-    aggregate, joined back by player.
+
+def sequence_player_events(events: DataFrame, ts: str = "event_timestamp",
+                           ties: Sequence[str] = SEQUENCE_TIES,
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``event_seq``: each player's rows numbered from 0 in time order.
+
+    Ties in time are broken by ``ties`` ascending, nulls first.  Rows are
+    ranked within (player, bucket); the running count of earlier buckets
+    per player, computed on the small bucket summary, turns ranks into
+    positions over the player's whole history.  The only join is by
+    (player, bucket), so a hot player's rows spread over all their buckets.
     """
-    last = sequenced.groupBy("player_id").agg((F.count(F.lit(1)) - 1).alias("_last"))
-    joined = sequenced.join(last, sequenced["player_id"].eqNullSafe(last["player_id"])).select(
-        sequenced["*"], last["_last"])
-    label = (
-        F.when(F.col("event_seq") == 0, F.lit("Login"))
-        .when(F.col("event_seq") == F.col("_last"), F.lit("Logout"))
-        .otherwise(F.col("event_type"))
+    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
+    return _attach(ranked, summary, events.columns).select(*events.columns, "event_seq")
+
+
+def _boundary_label(seq: Column, total: Column, event_type: Column) -> Column:
+    return (
+        F.when(seq == 0, F.lit("Login"))
+        .when(seq == total - 1, F.lit("Logout"))
+        .otherwise(event_type)
     )
-    return joined.withColumn("event_type", label).drop("_last").select(*sequenced.columns)
 
 
-def assign_event_ids(sequenced: DataFrame, prefix: str = "E", ranges: int | None = None) -> DataFrame:
-    """Gap-free ids ``E0, E1, ...`` over the log ordered by player, then ``event_seq``.
+def label_player_boundaries(events: DataFrame, ts: str = "event_timestamp",
+                            ties: Sequence[str] = SEQUENCE_TIES,
+                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Number each player's events and relabel the first Login, the last Logout.
 
-    A row's position is the number of rows of smaller players plus its
-    ``event_seq``.  Per-player counts are range-partitioned by player id
-    into ``ranges`` sorted slices; each slice sums its own counts, the few
-    slice totals give slice offsets, and a running sum inside each slice
-    gives every player's start.  No step holds all players in one task.
+    A player's total comes with the bucket summary, so no step joins a
+    per-player value back onto every event of that player.
     """
-    counts = sequenced.groupBy("player_id").agg(F.count(F.lit(1)).alias("_n"))
-    n_ranges = ranges or max(1, sequenced.sparkSession.sparkContext.defaultParallelism)
+    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
+    joined = _attach(ranked, summary, events.columns)
+    return joined.withColumn(
+        "event_type", _boundary_label(F.col("event_seq"), F.col("_total"), F.col("event_type"))
+    ).select(*events.columns, "event_seq")
+
+
+def _player_starts(summary: DataFrame, ranges: int | None) -> DataFrame:
+    """Each player's first position in the log ordered by player id.
+
+    Per-player totals are range-partitioned by player id into ``ranges``
+    sorted slices; each slice sums its own counts, the few slice totals give
+    slice offsets, and a running sum inside each slice gives every player's
+    start.  No step holds all players in one task.
+    """
+    counts = summary.groupBy("player_id").agg(F.first("_total").alias("_n"))
+    n_ranges = ranges or max(1, summary.sparkSession.sparkContext.defaultParallelism)
     sliced = (
         counts.repartitionByRange(n_ranges, F.col("player_id").asc_nulls_first())
         .withColumn("_slice", F.spark_partition_id())
@@ -109,16 +131,38 @@ def assign_event_ids(sequenced: DataFrame, prefix: str = "E", ranges: int | None
     )
     within = Window.partitionBy("_slice").orderBy(F.col("player_id").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1)
-    starts = (
+    return (
         sliced.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
         .join(F.broadcast(slice_offsets), "_slice")
         .select("player_id", (F.col("_slice_offset") + F.col("_before")).alias("_start"))
     )
-    joined = sequenced.join(starts, sequenced["player_id"].eqNullSafe(starts["player_id"])).select(
-        sequenced["*"], starts["_start"])
-    position = F.col("_start") + F.col("event_seq")
-    return joined.select(
-        F.concat(F.lit(prefix), position.cast("string")).alias("new_event_id"),
+
+
+def _with_global_positions(events: DataFrame, ts: str, ties: Sequence[str], bucket_seconds: int,
+                           ranges: int | None) -> DataFrame:
+    """Rows with ``event_seq``, the player's ``_total`` and global ``_position``."""
+    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
+    starts = _player_starts(summary, ranges)
+    placed = summary.join(starts, summary["player_id"].eqNullSafe(starts["player_id"])).select(
+        summary["*"], starts["_start"])
+    joined = _attach(ranked, placed, events.columns)
+    return joined.withColumn("_position", F.col("_start") + F.col("event_seq"))
+
+
+def assign_event_ids(events: DataFrame, prefix: str = "E", ts: str = "event_timestamp",
+                     ties: Sequence[str] = SEQUENCE_TIES,
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     ranges: int | None = None) -> DataFrame:
+    """Gap-free ids ``E0, E1, ...`` over the log ordered by player, then time.
+
+    A row's position is the number of rows of smaller player ids plus its
+    ``event_seq``.  Player starts are computed on per-player totals and
+    attached to the (player, bucket) summary, so events join once, by
+    (player, bucket).
+    """
+    placed = _with_global_positions(events, ts, ties, bucket_seconds, ranges)
+    return placed.select(
+        F.concat(F.lit(prefix), F.col("_position").cast("string")).alias("new_event_id"),
         "player_id", "event_seq", F.col("event_id").alias("source_event_id"),
     )
 
@@ -135,20 +179,19 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.cache()
 
 
-def relabel_and_renumber_events(events: DataFrame) -> DataFrame:
-    """Rewrite cleaned events into the simulator's seven-column layout."""
-    sequenced = sequence_player_events(events)
-    labelled = label_player_boundaries(sequenced)
-    ids = assign_event_ids(sequenced)
-    joined = labelled.join(
-        ids.select("player_id", "event_seq", "new_event_id"),
-        [labelled["player_id"].eqNullSafe(ids["player_id"]), labelled["event_seq"] == ids["event_seq"]],
-    ).select(labelled["*"], ids["new_event_id"])
-    return joined.select(
-        F.col("new_event_id").alias("event_id"),
+def relabel_and_renumber_events(events: DataFrame, prefix: str = "E",
+                                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Rewrite cleaned events into the simulator's seven-column layout.
+
+    Boundary labels, new sequential ids and second-resolution time text all
+    come from one pass: ranked rows joined once to their bucket summary.
+    """
+    placed = _with_global_positions(events, "event_timestamp", SEQUENCE_TIES, bucket_seconds, None)
+    return placed.select(
+        F.concat(F.lit(prefix), F.col("_position").cast("string")).alias("event_id"),
         "player_id",
         F.date_format("event_timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-        F.col("event_type").alias("type"),
+        _boundary_label(F.col("event_seq"), F.col("_total"), F.col("event_type")).alias("type"),
         F.col("event_details").alias("details"),
         F.col("device_type").alias("device"),
         F.col("location").alias("country"),
