@@ -18,8 +18,6 @@ from playerpulse.rules import CLEANED_COLUMNS, EVENT_COLUMNS
 
 DEFAULT_TABLE_CANDIDATES = ("events", "cleaned_events")
 
-# Timestamp text layout for written CSV: seconds always, fraction only when present.
-CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 class SourceMissingError(FileNotFoundError):
@@ -159,22 +157,34 @@ def read_events_csv(spark: SparkSession, path: str | Sequence[str],
     ])
 
 
-def write_events_csv(df: DataFrame, path: str, timestamp_format: str = CSV_TIMESTAMP_FORMAT) -> None:
+def timestamp_text(ts):
+    """``yyyy-MM-dd HH:mm:ss``, plus ``.SSSSSS`` only when the time has a fraction."""
+    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
+        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+
+
+def write_events_csv(df: DataFrame, path: str) -> None:
     """Write events as CSV with a header, replacing earlier output.
 
     Values are written exactly: no trimming, doubled quotes inside quoted
-    fields, an empty string as an empty field, timestamps as
-    ``yyyy-MM-dd HH:mm:ss`` with a fraction only when present.
+    fields, an empty string as an empty field, zone-less timestamps as
+    ``yyyy-MM-dd HH:mm:ss`` with a fraction only when present, dates as
+    ``yyyy-MM-dd``.
     """
+    out = df.select(*[
+        timestamp_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp_ntz"
+        else F.col(f.name)
+        for f in df.schema.fields
+    ])
     (
-        df.write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", timestamp_format)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
