@@ -226,6 +226,11 @@ def player_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_monetization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying players, revenue per active and per paying player, and conversion per date."""
+    return M.daily_monetization(M.player_day_summary(_events(spark, data_dir)))
+
+
 def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile session minutes per date, within 1% rank error."""
     return M.approx_session_quantiles(session_durations(spark, data_dir))

@@ -196,6 +196,33 @@ def daily_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def daily_monetization(summary: DataFrame) -> DataFrame:
+    """Paying players and revenue per active player, one row per date.
+
+    Columns: ``date``, ``dau``, ``paying_users`` (identified players with at
+    least one purchase that day, whether or not its amount reads),
+    ``purchases``, ``revenue`` (0 on a day without purchases), ``arpdau``
+    (revenue per active player), ``arppu`` (revenue per paying player,
+    null without payers) and ``conversion`` (paying share of active
+    players).  Revenue counts every purchase of the day, anonymous ones
+    included, as the revenue series does; only identified players are
+    counted as users.  Built on the player-day summary, so it costs one
+    partially aggregated shuffle and a tiny aggregate by date.
+    """
+    identified = F.col("player_id").isNotNull()
+    daily = summary.groupBy(F.col("event_date").alias("date")).agg(
+        F.count("player_id").alias("dau"),
+        F.count(F.when(identified & (F.col("purchases") > 0), 1)).alias("paying_users"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+    )
+    return daily.withColumns({
+        "arpdau": F.try_divide(F.col("revenue"), F.col("dau")),
+        "arppu": F.try_divide(F.col("revenue"), F.col("paying_users")),
+        "conversion": F.try_divide(F.col("paying_users").cast("double"), F.col("dau")),
+    })
+
+
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Distinct non-null players per non-null date, exact."""
     return (

@@ -248,6 +248,21 @@ CAST(coalesce(sum({amount_decimal('event_details')}) FILTER (WHERE event_type =
 CAST(count(*) FILTER (WHERE event_type = 'SocialInteraction') AS BIGINT) AS social
 FROM ev WHERE event_date IS NOT NULL GROUP BY player_id, event_date"""
 
+DAILY_MONETIZATION_SQL = f"""WITH {_TIMESTAMPED},
+pd AS (SELECT player_id, event_date AS date,
+    count(*) FILTER (WHERE event_type = 'InAppPurchase') AS purchases,
+    sum({amount_decimal('event_details')}) FILTER (WHERE event_type = 'InAppPurchase') AS revenue
+    FROM ev WHERE event_date IS NOT NULL GROUP BY player_id, event_date),
+d AS (SELECT date, count(player_id) AS dau,
+    count(*) FILTER (WHERE player_id IS NOT NULL AND purchases > 0) AS paying_users,
+    sum(purchases) AS purchases, CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue
+    FROM pd GROUP BY date)
+SELECT date, CAST(dau AS BIGINT) AS dau, CAST(paying_users AS BIGINT) AS paying_users,
+CAST(purchases AS BIGINT) AS purchases, revenue,
+CASE WHEN dau > 0 THEN revenue / dau END AS arpdau,
+CASE WHEN paying_users > 0 THEN revenue / paying_users END AS arppu,
+CASE WHEN dau > 0 THEN CAST(paying_users AS DOUBLE) / dau END AS conversion FROM d"""
+
 DEDUP_EVENT_IDS_SQL = f"""WITH r AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY
     {parsed_time('event_timestamp')} NULLS LAST, player_id NULLS FIRST, event_type NULLS FIRST,
     event_details NULLS FIRST, device_type NULLS FIRST, location NULLS FIRST,

@@ -90,3 +90,25 @@ def test_approx_quantiles_within_range(store):
     durations = M.session_durations(M.player_day_spans(events))
     for r in M.approx_session_quantiles(durations).collect():
         assert r["p50_minutes"] <= r["p90_minutes"]
+
+
+def test_daily_monetization_by_hand(spark):
+    # Made-up extra rows: an anonymous purchase with an amount, and a day
+    # holding only an anonymous event.
+    rows = STORE_ROWS + [
+        ("12", None, "2023-01-03 10:00:00", "InAppPurchase", "Amount:$4", "PC", "x", None, None, None),
+        ("13", None, "2023-01-04 10:00:00", "Login", "", "PC", "x", None, None, None),
+    ]
+    events = M.timestamped_events(spark.createDataFrame(rows, STORE_SCHEMA))
+    got = {r["date"]: r.asDict() for r in M.daily_monetization(M.player_day_summary(events)).collect()}
+    d1, d2, d3, d4 = (dt.date(2023, 1, d) for d in (1, 2, 3, 4))
+    assert set(got) == {d1, d2, d3, d4}
+    cols = ("dau", "paying_users", "purchases", "revenue", "arpdau", "arppu", "conversion")
+    expected = {
+        d1: (2, 1, 1, 2.5, 1.25, 2.5, 0.5),
+        d2: (2, 0, 1, 0.0, 0.0, None, 0.0),
+        d3: (1, 0, 1, 4.0, 4.0, None, 0.0),
+        d4: (0, 0, 0, 0.0, None, None, None),
+    }
+    for day, values in expected.items():
+        assert tuple(got[day][c] for c in cols) == pytest.approx(values), day

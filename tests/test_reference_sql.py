@@ -40,6 +40,7 @@ PAIRS = [
     (jobs.social_per_session, R.SOCIAL_PER_SESSION_SQL),
     (jobs.daily_metrics, R.DAILY_METRICS_SQL),
     (jobs.player_day_summary, R.PLAYER_DAY_SUMMARY_SQL),
+    (jobs.daily_monetization, R.DAILY_MONETIZATION_SQL),
     (jobs.dedup_event_ids, R.DEDUP_EVENT_IDS_SQL),
     (jobs.event_store_drift_audit, R.EVENT_STORE_DRIFT_AUDIT_SQL),
     (jobs.repair_event_store, R.REPAIR_EVENT_STORE_SQL),
