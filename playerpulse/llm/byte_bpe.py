@@ -12,7 +12,8 @@ the pieces and writes their characters as bytes again.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from playerpulse.llm.arrow_batches import list_column, text_slices, texts_of
-from playerpulse.llm.words import SPLIT_PATTERN, WordCache, splitter
+from playerpulse.llm.words import ChunkTable, split_words
 
 #: Byte b is written as the character 256 + b: one printable letter for each byte.
 FIRST_CHARACTER = 256
@@ -61,9 +62,21 @@ def serialise_model(ranks: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+@lru_cache(maxsize=1)
+def model_ids(model: bytes) -> ChunkTable:
+    """A table of token ids by a serialised model, kept for later tasks of the same worker."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def ids_of(chunks: list[str]) -> Iterator[list[int]]:
+        words = [split_words(chunk) for chunk in chunks]
+        encoded = iter(processor.encode([as_characters(w.encode()) for w in chain.from_iterable(words)], num_threads=1))
+        return (list(chain.from_iterable(islice(encoded, len(row)))) for row in words)
+
+    return ChunkTable(ids_of)
+
+
 def encode_texts(
-    docs: DataFrame, ranks: list[bytes], *, id_col: str = "doc_id", text_col: str = "text",
-    pattern: str = SPLIT_PATTERN,
+    docs: DataFrame, ranks: list[bytes], *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Token ids of every whole text: ``id_col``, ``ids array<int>``.
 
@@ -74,17 +87,9 @@ def encode_texts(
     model = docs.sparkSession.sparkContext.broadcast(serialise_model(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        split = splitter(pattern)
-        cache = WordCache(
-            lambda words: processor.encode([as_characters(w.encode()) for w in words], num_threads=1)
-        )
+        table = model_ids(model.value)
         for batch in text_slices(batches, "text"):
-            texts = [split(text) for text in texts_of(batch, "text")]
-            cache.learn(texts)
-            rows = [list(chain.from_iterable(map(cache.__getitem__, words))) for words in texts]
-            lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-            ids = np.fromiter(chain.from_iterable(rows), np.int32, int(lengths.sum()))
+            ids, lengths = table.of(texts_of(batch, "text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), list_column(ids, lengths)], ["id", "ids"])
 
     schema = T.StructType([

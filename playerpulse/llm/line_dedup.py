@@ -5,7 +5,8 @@ reach the limit go into sharded minimal perfect hashes: per shard one hash
 function and two compact arrays, a fingerprint and a count for each line.
 Tasks then look up every line of their documents in these arrays, so neither
 texts nor lines are shuffled to be joined.  Shards are broadcast in groups of a
-bounded size; with more than one group, documents pass through each in turn.
+bounded size; with more than one group, documents are probed and saved group by
+group.
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ class LineIndex:
 
 
 def drop_shared_lines(
-    docs: DataFrame, *, text_col: str = "text", min_docs: int = 10, max_index_bytes: int = 256 << 20
+    docs: DataFrame, *, text_col: str = "text", min_docs: int = 10,
+    max_index_bytes: int = 256 << 20, lines_per_shard: int = LINES_PER_SHARD,
 ) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` documents hold.
 
@@ -113,11 +115,12 @@ def drop_shared_lines(
     stay as they were, joined by line feeds.  All columns are kept and two are
     added, or replaced if present: ``n_lines``, the lines before, and
     ``n_dropped``.  A null text counts as one empty line and becomes empty.
-    No more than about ``max_index_bytes`` are broadcast at a time.
+    No more than about ``max_index_bytes`` are broadcast and held at a time: a
+    larger index takes further passes over the documents.
     """
     spark = docs.sparkSession
     lines = saved(shared_lines(docs, text_col=text_col, min_docs=min_docs))
-    n_shards = max(1, -(-lines.count() // LINES_PER_SHARD))
+    n_shards = max(1, -(-lines.count() // lines_per_shard))
     shards = saved(build_shards(lines, n_shards))
     kept = docs.drop("n_lines", "n_dropped")
     position = kept.columns.index(text_col)
@@ -146,8 +149,8 @@ def drop_shared_lines(
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
         return clean
 
-    group = max(1, max_index_bytes // (LINES_PER_SHARD * BYTES_PER_LINE))
+    group = max(1, max_index_bytes // (lines_per_shard * BYTES_PER_LINE))
     for start in range(0, n_shards, group):
         held = spark.sparkContext.broadcast(shards.where(F.col("shard").between(start, start + group - 1)).collect())
-        kept = kept.mapInArrow(probe(held), schema)
+        kept = (saved(kept) if start else kept).mapInArrow(probe(held), schema)
     return kept

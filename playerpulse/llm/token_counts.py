@@ -11,6 +11,7 @@ of those pieces.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.llm.arrow_batches import text_slices, texts_of
-from playerpulse.llm.words import SPLIT_PATTERN, WordCache, splitter
+from playerpulse.llm.words import ChunkTable, split_words
 
 NO_LINK = -1
 
@@ -93,28 +94,32 @@ class PieceCounter:
         return total
 
 
+@lru_cache(maxsize=1)
+def piece_counts(vocabulary: tuple[bytes, ...], continuation: bytes) -> ChunkTable:
+    """A table of the number of pieces of each word, kept for later tasks of the same worker."""
+    count = PieceCounter(vocabulary, continuation).count
+    return ChunkTable(lambda chunks: ([count(word.encode()) for word in split_words(chunk)] for chunk in chunks))
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: list[bytes], *, continuation: bytes = b"",
-    id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``id_col, n_words, n_tokens, longest_word_tokens`` for every whole text.
 
-    Words are the matches of ``pattern``.  A null or empty text has zeros.  One
+    Words are those that byte-level vocabularies are applied to.  A null or empty text has zeros.  One
     row for each input row; other columns are left behind.
     """
-    pieces = docs.sparkSession.sparkContext.broadcast((vocabulary, continuation))
+    pieces = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), continuation))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(*pieces.value)
-        split = splitter(pattern)
-        cache = WordCache(lambda words: [counter.count(word.encode()) for word in words])
+        table = piece_counts(*pieces.value)
         for batch in text_slices(batches, "text"):
-            texts = [split(text) for text in texts_of(batch, "text")]
-            cache.learn(texts)
-            counts = [np.fromiter(map(cache.__getitem__, words), np.int64, len(words)) for words in texts]
-            columns = [map(len, counts), (row.sum() for row in counts), (row.max(initial=0) for row in counts)]
+            counts, n_words = table.of(texts_of(batch, "text"))
+            texts = np.split(counts, np.cumsum(n_words)[:-1])
+            columns = [n_words, [row.sum() for row in texts], [row.max(initial=0) for row in texts]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *(pa.array(list(column), pa.int64()) for column in columns)],
+                [batch.column("id"), *(pa.array(column, pa.int64()) for column in columns)],
                 ["id", "n_words", "n_tokens", "longest_word_tokens"],
             )
 

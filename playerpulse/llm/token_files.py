@@ -14,6 +14,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from playerpulse.llm.arrow_batches import list_column, text_slices, texts_of
-from playerpulse.llm.words import WordCache, splitter
+from playerpulse.llm.words import ChunkTable, split_words
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
@@ -90,27 +91,40 @@ class SequenceFile:
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.uint32)])
 
 
-def byte_level_encoder(tokenizer_json: str, end_id: int):
-    """A function from texts to id arrays, each closed by ``end_id``.
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: visible Latin-1 ones as they are, the others from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(0x100 + i) for i, byte in enumerate(others)}
 
-    A byte-level tokenizer encodes each word by itself, so its result for a
-    word is kept.  Strings of special tokens are ordinary text.
+
+BYTE_LETTERS = _byte_letters()
+
+
+def as_letters(word: str) -> str:
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", BYTE_LETTERS[0x20])
+    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+@lru_cache(maxsize=1)
+def byte_level_ids(tokenizer_json: str) -> ChunkTable:
+    """A table of token ids by a byte-level tokenizer, kept for later tasks of the same worker.
+
+    Such a tokenizer encodes each word by itself.  Strings of special tokens
+    are ordinary text.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
     kind = (json.loads(tokenizer_json).get("pre_tokenizer") or {}).get("type")
     if kind != "ByteLevel":
         raise ValueError(f"a byte-level tokenizer is needed, not {kind}")
-    tokenizer.encode_special_tokens = True
-    split = splitter()
-    cache = WordCache(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokens_of = tokenizer.model.tokenize
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        words = [split(text) for text in texts]
-        cache.learn(words)
-        rows = ([*chain.from_iterable(map(cache.__getitem__, row)), end_id] for row in words)
-        return [np.array(row, np.uint32) for row in rows]
+    def ids_of(chunks: list[str]) -> Iterator[list[int]]:
+        for chunk in chunks:
+            yield [token.id for word in split_words(chunk) for token in tokens_of(as_letters(word))]
 
-    return encode
+    return ChunkTable(ids_of)
 
 
 def write_token_files(
@@ -126,26 +140,26 @@ def write_token_files(
     empty list.  Other columns are left behind.
     """
 
+    tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         part, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         name = f"part-{part:05d}-{attempt}"
-        encode, at, n_docs = None, 0, 0
+        tokens, at, n_docs = None, 0, 0
         for batch in text_slices(batches, "text"):
-            if encode is None:
-                encode = byte_level_encoder(tokenizer_json, end_id)
+            if tokens is None:
                 schema = pa.schema([("id", batch.schema.field("id").type), ("at", pa.int64()), ("n_tokens", pa.int64())])
                 sinks = [files.open_output_stream(f"{root}/{name}.{kind}.tmp") for kind in ("tokens", "docs")]
                 tokens, index = SequenceWriter(sinks[0], sequence_length), pa.ipc.new_file(sinks[1], schema)
-            rows = encode(texts_of(batch, "text"))
-            lengths = [len(row) for row in rows]
-            starts = list(accumulate(lengths, initial=at))[:-1]
-            index.write_batch(pa.record_batch([batch.column("id"), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())], schema=schema))
-            for row in rows:
-                tokens.add(row)
-            at, n_docs = at + sum(lengths), n_docs + len(rows)
-        if encode is None:
+            ids, lengths = byte_level_ids(tokenizer.value).of(texts_of(batch, "text"))
+            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id).astype(np.uint32), lengths + 1
+            starts = at + np.cumsum(lengths) - lengths
+            index.write_batch(pa.record_batch([batch.column("id"), pa.array(starts), pa.array(lengths)], schema=schema))
+            tokens.add(ids)
+            at, n_docs = at + len(ids), n_docs + batch.num_rows
+        if tokens is None:
             return
         tokens.close()
         index.close()
@@ -155,7 +169,8 @@ def write_token_files(
         yield pa.record_batch({"part": [part], "name": [name], "n_docs": [n_docs], "n_tokens": [at]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
+    order = ["id", F.xxhash64("text")]  # rows that share an id can be split over files
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write, "part long, name string, n_docs long, n_tokens long")
     written.write.option("compression", "snappy").parquet(f"{folder}/files.parquet")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.llm.arrow_batches import list_column, text_slices, texts_of
-from playerpulse.llm.words import WordCache
+from playerpulse.llm.words import ChunkTable
 
 BUCKETS = 1 << 18
 BEGINNINGS = (3, 4, 5, 6)
@@ -43,17 +44,17 @@ THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 
 
-def _buckets(words: list[str]) -> list[set[int]]:
+def _buckets(chunk: str) -> list[int]:
+    words = _WORD.findall(chunk)
     terms = ([word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n)] for word in words)
-    return [{xxhash.xxh3_64_intdigest(term) % BUCKETS for term in row} for row in terms]
+    return [xxhash.xxh3_64_intdigest(term) % BUCKETS for row in terms for term in row]
 
 
-def term_rows(texts: list[str], cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+def term_rows(texts: list[str], table: ChunkTable) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of each text, in one array, and their number for each text."""
-    words = [set(_WORD.findall(text.lower())) for text in texts]
-    cache.learn(words)
-    rows = [np.array(list(set().union(*map(cache.__getitem__, row))), np.int32) for row in words]
-    return np.concatenate(rows), np.array([len(row) for row in rows], np.int64)
+    buckets, lengths = table.of([text.lower() for text in texts])
+    distinct = np.unique(np.repeat(np.arange(len(texts)), lengths) * BUCKETS + buckets)
+    return (distinct % BUCKETS).astype(np.int32), np.bincount(distinct // BUCKETS, minlength=len(texts))
 
 
 def telling_terms(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -78,6 +79,12 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
+    @cached_property
+    def table(self) -> ChunkTable:
+        """The buckets with weights of each chunk of text, kept for later tasks of the same worker."""
+        known = self.weights != 0
+        return ChunkTable(lambda chunks: ([bucket for bucket in _buckets(chunk) if known[bucket]] for chunk in chunks))
+
     def scores(self, terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Probabilities for rows of terms; a row without known terms gets that of the bias."""
         rows = np.repeat(np.arange(len(lengths)), lengths)
@@ -135,9 +142,9 @@ def learn_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(_buckets)
+        table = ChunkTable(lambda chunks: map(_buckets, chunks))
         for batch in text_slices(batches, "text"):
-            terms, lengths = term_rows(texts_of(batch, "text"), cache)
+            terms, lengths = term_rows(texts_of(batch, "text"), table)
             yield pa.RecordBatch.from_arrays([batch.column("label"), list_column(terms, lengths)], ["label", "terms"])
 
     rows = texts.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(gather, "label double, terms array<int>")
@@ -162,10 +169,8 @@ def score_toxicity(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = shared.value
-        with_weight = set(np.flatnonzero(machine.weights).tolist())
-        cache = WordCache(lambda words: [row & with_weight for row in _buckets(words)])
         for batch in text_slices(batches, text_col):
-            scores = machine.scores(*term_rows(texts_of(batch, text_col), cache))
+            scores = machine.scores(*term_rows(texts_of(batch, text_col), machine.table))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                 [*batch.schema.names, "score", "predicted"],

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+import re
+from collections.abc import Callable, Iterable
+from itertools import chain
 
+import numpy as np
 import regex
 
 #: The split pattern published with the byte-level vocabularies.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+split_words = regex.compile(SPLIT_PATTERN).findall
 
-
-def splitter(pattern: str = SPLIT_PATTERN) -> Callable[[str], list[str]]:
-    """A function from a text to its words, which together are the whole text."""
-    return regex.compile(pattern).findall
+#: Unicode white space; the standard module's own class holds four control characters more.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: The same pattern with letters, digits and signs left together.  No word crosses the bounds of these
+#: chunks, so a chunk has the same words wherever it stands.
+split_chunks = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+").findall
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -29,24 +33,53 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[i] for i in range(len(ranks))]
 
 
-class WordCache(dict):
-    """What a function gives for a word, computed once for each distinct word.
+class ChunkTable(dict):
+    """The numbers that a function gives for a chunk of text, computed once for each distinct chunk.
 
-    Words repeat so often that a lookup replaces most calls.  The cache is
-    emptied when it would hold more than ``limit`` words, which bounds its
-    memory and changes no result.
+    Chunks repeat so often that a lookup replaces most calls.  ``compute`` maps
+    a list of chunks to a list of numbers for each.  The table starts anew when
+    it holds more than ``limit`` chunks, which bounds its memory and changes no
+    result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[Any]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[list[int]]], limit: int = 1_000_000):
         super().__init__()
         self._compute = compute
         self._limit = limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self._new: list[str] = []
+        self._values, self._starts, self._sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def __missing__(self, chunk: str) -> int:
+        self[chunk] = row = len(self)
+        self._new.append(chunk)
+        return row
+
+    def _learn(self) -> None:
+        values, sizes = [], []
+        for numbers in self._compute(self._new):
+            values += numbers
+            sizes.append(len(numbers))
+        ends = np.cumsum(sizes, dtype=np.int64)
+        self._starts = np.concatenate([self._starts, len(self._values) + ends - sizes])
+        self._values = np.concatenate([self._values, np.array(values, np.int32)])
+        self._sizes = np.concatenate([self._sizes, np.array(sizes, np.int64)])
+        self._new = []
 
-    def learn(self, texts: Iterable[list[str]]) -> None:
-        """Make sure that every word of ``texts`` can be looked up."""
-        needed = set().union(*texts)
-        new = list(needed - self.keys())
-        if len(self) + len(new) > self._limit:
-            self.clear()
-            new = list(needed)
-        self.update(zip(new, self._compute(new)))
+    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all chunks of all texts in one array, and how many each text has."""
+        if len(self) > self._limit:
+            self._forget()
+        chunks = [split_chunks(text) for text in texts]
+        rows = np.fromiter(map(self.__getitem__, chain.from_iterable(chunks)), np.int64)
+        if self._new:
+            self._learn()
+        sizes = self._sizes[rows]
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        values = self._values[np.repeat(self._starts[rows] - ends + sizes, sizes) + np.arange(total)]
+        text_ends = np.cumsum([0, *map(len, chunks)])
+        return values, np.diff(np.concatenate([[0], ends])[text_ends])
