@@ -1,8 +1,9 @@
 """Token ids in Arrow files of equal-length sequences.
 
 Each file holds record batches with two fixed-size-list columns: ``ids``, the
-token ids of one sequence, and ``mask``, 1 where a token is and 0 in the padding
-at the end of the file.  All batches but the last have the same number of
+token ids of one sequence in the narrowest unsigned type for the vocabulary, and
+``mask``, a bit for each place: true for a token, false for the padding at the
+end of the file.  All batches but the last have the same number of
 sequences, so sequence ``i`` lies at a known place and is read from the mapped
 file without a copy.  Documents follow one another in order of their id, each
 closed by an end id; a second file says where in the first each one lies.
@@ -34,7 +35,7 @@ SEQUENCES_PER_BATCH = 256
 
 
 def _sequences(ids: np.ndarray, n_tokens: int, length: int) -> pa.RecordBatch:
-    mask = (np.arange(len(ids)) < n_tokens).astype(np.uint8)
+    mask = np.arange(len(ids)) < n_tokens
     columns = [pa.FixedSizeListArray.from_arrays(pa.array(flat), length) for flat in (ids, mask)]
     return pa.RecordBatch.from_arrays(columns, ["ids", "mask"])
 
@@ -42,10 +43,10 @@ def _sequences(ids: np.ndarray, n_tokens: int, length: int) -> pa.RecordBatch:
 class SequenceWriter:
     """Writes a stream of ids as sequences; holds at most one batch of them."""
 
-    def __init__(self, sink: pa.NativeFile, length: int):
+    def __init__(self, sink: pa.NativeFile, length: int, id_type: np.dtype):
         self._length = length
         self._size = length * SEQUENCES_PER_BATCH
-        self._writer = pa.ipc.new_file(sink, _sequences(np.empty(0, np.uint32), 0, length).schema)
+        self._writer = pa.ipc.new_file(sink, _sequences(np.empty(0, id_type), 0, length).schema)
         self._waiting: list[np.ndarray] = []
         self._n_waiting = 0
 
@@ -61,8 +62,8 @@ class SequenceWriter:
 
     def close(self) -> None:
         if self._n_waiting:
-            padding = np.zeros(-self._n_waiting % self._length, np.uint32)
-            flat = np.concatenate([*self._waiting, padding])
+            flat = np.concatenate(self._waiting)
+            flat = np.pad(flat, (0, -self._n_waiting % self._length))
             self._writer.write_batch(_sequences(flat, self._n_waiting, self._length))
         self._writer.close()
 
@@ -74,11 +75,11 @@ class SequenceFile:
         self._reader = pa.ipc.open_file(source)
         self.length = self._reader.schema.field("ids").type.list_size
 
-    def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Ids and mask of sequence ``i``, as views of the file."""
-        batch = self._reader.get_batch(i // SEQUENCES_PER_BATCH)
-        row = slice(i % SEQUENCES_PER_BATCH * self.length, (i % SEQUENCES_PER_BATCH + 1) * self.length)
-        return tuple(batch.column(name).values.to_numpy()[row] for name in ("ids", "mask"))
+        batch, start = self._reader.get_batch(i // SEQUENCES_PER_BATCH), i % SEQUENCES_PER_BATCH * self.length
+        ids, mask = (batch.column(name).values.slice(start, self.length) for name in ("ids", "mask"))
+        return ids.to_numpy(), mask
 
     def tokens(self, start: int, n: int) -> np.ndarray:
         """``n`` ids of the stream from ``start`` on; copied only where they span batches."""
@@ -88,7 +89,7 @@ class SequenceFile:
             part = flat[start % size:start % size + n]
             parts.append(part)
             start, n = start + len(part), n - len(part)
-        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.uint32)])
+        return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.uint16)])
 
 
 def _byte_letters() -> dict[int, str]:
@@ -141,6 +142,7 @@ def write_token_files(
     """
 
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
@@ -152,9 +154,9 @@ def write_token_files(
             if tokens is None:
                 schema = pa.schema([("id", batch.schema.field("id").type), ("at", pa.int64()), ("n_tokens", pa.int64())])
                 sinks = [files.open_output_stream(f"{root}/{name}.{kind}.tmp") for kind in ("tokens", "docs")]
-                tokens, index = SequenceWriter(sinks[0], sequence_length), pa.ipc.new_file(sinks[1], schema)
+                tokens, index = SequenceWriter(sinks[0], sequence_length, id_type), pa.ipc.new_file(sinks[1], schema)
             ids, lengths = byte_level_ids(tokenizer.value).of(texts_of(batch, "text"))
-            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id).astype(np.uint32), lengths + 1
+            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id).astype(id_type), lengths + 1
             starts = at + np.cumsum(lengths) - lengths
             index.write_batch(pa.record_batch([batch.column("id"), pa.array(starts), pa.array(lengths)], schema=schema))
             tokens.add(ids)
@@ -194,10 +196,10 @@ def read_token_files(
             rows = [sequences.tokens(*span) for span in zip(at.tolist(), lengths.tolist())]
             columns = {
                 "id": batch.column("id"), "start": pa.array(at + file["start"]), "n_tokens": batch.column("n_tokens"),
-                "ids_crc32": pa.array([zlib.crc32(row) for row in rows], pa.int64()),
+                "ids_crc32": pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64()),
             }
             if with_ids:
-                columns["ids"] = list_column(np.concatenate(rows).view(np.int32), lengths)
+                columns["ids"] = list_column(np.concatenate(rows).astype(np.int32), lengths)
             yield pa.record_batch(columns)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,14 +91,16 @@ def test_sequences_have_equal_length_and_are_views_of_the_file(spark, vocabulari
     with open(f"{vocabularies}/byte_bpe_50k.json", encoding="utf-8") as file:
         write_token_files(docs, f"{scratch}/tokens", file.read(), sequence_length=4)
     names = sorted(name for name in os.listdir(f"{scratch}/tokens") if name.endswith(".tokens.arrow"))
-    lengths = []
+    masks = []
     for name in names:
         with pa.memory_map(f"{scratch}/tokens/{name}") as source:
+            before = pa.total_allocated_bytes()
             file = SequenceFile(source)
             ids, mask = file.sequence(0)
-            assert len(ids) == len(mask) == 4 and not ids.flags.owndata
-            lengths.append(file.tokens(0, 2).tolist())
-    assert lengths
+            assert len(ids) == 4 and ids.dtype == np.uint16 and ids.tolist() == file.tokens(0, 4).tolist()
+            assert pa.total_allocated_bytes() - before < 1000
+            masks.append(mask.to_pylist())
+    assert [True, True, False, False] in masks or [True] * 4 in masks
 
 
 def test_empty_tables_give_empty_results(spark, vocabularies, scratch):
