@@ -109,7 +109,9 @@ def near_duplicate_groups(
     linked = distinct.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
     of_linked = roots.join(smallest, "root").select("fingerprint", "component_id")
-    components = (
+    # Saved, so that both sides of the last join are plain shuffles: Spark then splits the one
+    # that a group of thousands of copies makes large.
+    components = saved(
         distinct.join(of_linked, "fingerprint", "left")
         .select("fingerprint", F.coalesce("component_id", "smallest").alias("component_id"))
     )
