@@ -42,7 +42,11 @@ TIMESTAMP_PATTERN = (
 # optional fraction.  (?U) makes \s cover Unicode spaces such as U+3000.
 AMOUNT_PATTERN = r"(?U)Amount:\s*\$([0-9]+\.?[0-9]*)"
 
+# Amounts below 10^20 with up to 12 decimals; sums of them still have six digits to spare.
+AMOUNT_TYPE = "decimal(32,12)"
+
 MICROS_PER_MINUTE = 60_000_000
+EPOCH = "1970-01-01 00:00:00"
 
 
 def strip_whitespace(col: Column) -> Column:
@@ -66,7 +70,8 @@ def parse_event_time(text: Column, formats: Sequence[str] = ()) -> Column:
     The default rule takes ISO-like text (space or ``T``, optional fraction up
     to microseconds, optional zone designator that is ignored).  Impossible
     calendar values give null.  ``formats`` are extra datetime patterns tried
-    in order after the default rule, e.g. ``"yyyy/MM/dd HH:mm:ss"``.
+    in order after the default rule, e.g. ``"yyyy/MM/dd HH:mm:ss"``; they name
+    no zone.
 
     Two regex extractions do all the matching: an empty date group means the
     text does not match, so no separate match test is needed.
@@ -75,10 +80,18 @@ def parse_event_time(text: Column, formats: Sequence[str] = ()) -> Column:
     day = F.regexp_extract(s, TIMESTAMP_PATTERN, 1)
     clock = F.regexp_extract(s, TIMESTAMP_PATTERN, 2)
     parsed = F.when(day != "", F.concat(day, F.lit(" "), clock).try_cast("timestamp_ntz"))
-    candidates = [parsed] + [
-        F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats
-    ]
-    return F.coalesce(*candidates) if len(candidates) > 1 else parsed
+    return F.coalesce(parsed, *[_parse_layout(s, fmt) for fmt in formats]) if formats else parsed
+
+
+def _parse_layout(text: Column, layout: str) -> Column:
+    """Parse by a datetime pattern, read as UTC so that no hour is skipped in any session time zone."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{layout} xxx"))
+    return wall_clock(F.unix_micros(instant))
+
+
+def wall_clock(micros: Column) -> Column:
+    """The zone-less timestamp that lies ``micros`` microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))
 
 
 def event_date(ts: Column) -> Column:
@@ -91,25 +104,51 @@ def event_hour(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between two zone-less timestamps, whatever the session time zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``, not truncated."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(
-        float(MICROS_PER_MINUTE)
-    )
+    return micros_between(start, end).cast("double") / F.lit(float(MICROS_PER_MINUTE))
 
 
-def purchase_amount_decimal(details: Column) -> Column:
-    """Amount written after ``Amount:$`` as an exact decimal, 0 when absent."""
-    raw = F.regexp_extract(details, AMOUNT_PATTERN, 1)
-    return F.coalesce(
-        F.when(raw != "", raw).try_cast("decimal(24,6)"),
-        F.lit(0).cast("decimal(24,6)"),
-    )
+def hour_start(ts: Column) -> Column:
+    """A zone-less timestamp cut to its hour."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
+def seconds_text(ts: Column) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``, its fraction cut off."""
+    return F.substring(ts.cast("string"), 1, 19)
 
 
 def purchase_amount(details: Column) -> Column:
     """Amount written after ``Amount:$`` as a double, 0.0 when absent or null."""
-    return purchase_amount_decimal(details).cast("double")
+    raw = F.regexp_extract(details, AMOUNT_PATTERN, 1)
+    return F.coalesce(F.when(raw != "", raw).try_cast("double"), F.lit(0.0))
+
+
+def revenue_sums(details: Column, counted: Column) -> list[Column]:
+    """Aggregates of the amounts in the rows that are ``counted``: ``revenue`` and ``long_revenue``.
+
+    ``revenue`` is an exact decimal sum.  Amounts of more than 20 digits before
+    the point don't fit a decimal and are summed as doubles in ``long_revenue``.
+    """
+    raw = F.regexp_extract(details, AMOUNT_PATTERN, 1)
+    written = F.when(counted & (raw != ""), raw)
+    exact = written.try_cast(AMOUNT_TYPE)
+    return [
+        F.coalesce(F.sum(exact), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(exact.isNull(), written.try_cast("double"))), F.lit(0.0)).alias("long_revenue"),
+    ]
+
+
+def total_revenue(revenue: Column, long_revenue: Column) -> Column:
+    """Both parts of a revenue as one double."""
+    return revenue.cast("double") + long_revenue
 
 
 def format_event_details(
@@ -120,15 +159,15 @@ def format_event_details(
     LevelComplete -> ``Level:<level>,Score:<score>``; InAppPurchase ->
     ``Amount:$<amount with two decimals>``; SocialInteraction ->
     ``Action:<action>``; any other type ``''``.  Null when a needed value is
-    null.
+    null.  ``amount`` is a decimal and is rounded once, half away from zero.
     """
-    money = F.format_number(F.round(amount.cast("decimal(24,6)"), 2), 2)
+    money = F.round(amount, 2).cast("decimal(38,2)").cast("string")
     return (
         F.when(
             event_type == "LevelComplete",
             F.concat(F.lit("Level:"), level.cast("string"), F.lit(",Score:"), score.cast("string")),
         )
-        .when(event_type == "InAppPurchase", F.concat(F.lit("Amount:$"), F.regexp_replace(money, ",", "")))
+        .when(event_type == "InAppPurchase", F.concat(F.lit("Amount:$"), money))
         .when(event_type == "SocialInteraction", F.concat(F.lit("Action:"), action))
         .otherwise(F.lit(""))
     )
@@ -136,4 +175,4 @@ def format_event_details(
 
 def timestamp_from_offset(base: Column, seconds: Column) -> Column:
     """``base`` plus ``seconds`` as ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(F.timestamp_add("SECOND", seconds, base), "yyyy-MM-dd HH:mm:ss")
+    return seconds_text(F.timestamp_add("SECOND", seconds, base))

@@ -15,6 +15,7 @@ from playerpulse.functions.columns import (
     event_hour as hour_of,
     parse_event_time,
     purchase_amount as amount_of,
+    total_revenue,
 )
 from playerpulse.operators import cleaning as C
 from playerpulse.operators import metrics as M
@@ -222,7 +223,7 @@ def player_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select(
         "player_id", "event_date", "first_ts", "last_ts",
         F.col("rows").alias("events"), "purchases",
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"), "social",
+        total_revenue(F.col("revenue"), F.col("long_revenue")).alias("revenue"), "social",
     )
 
 

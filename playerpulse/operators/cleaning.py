@@ -33,6 +33,7 @@ from playerpulse.rules import (
     REQUIRED_COLUMNS,
     CleaningRules,
 )
+from playerpulse.tables import number_columns
 
 
 class MissingColumnError(KeyError):
@@ -45,9 +46,10 @@ def null_tokens(df: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
     targets = set(columns) if columns is not None else {
         f.name for f in df.schema.fields if f.dataType.simpleString() == "string"
     }
-    return df.select(*[
-        null_if_token(F.col(c), tokens).alias(c) if c in targets else F.col(c)
-        for c in df.columns
+    numbered = number_columns(df)
+    return numbered.select(*[
+        (null_if_token(F.col(number), tokens) if name in targets else F.col(number)).alias(name)
+        for name, number in zip(df.columns, numbered.columns)
     ])
 
 
@@ -59,22 +61,20 @@ def standardize_columns(df: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIA
     names compare exactly.  Canonical event columns come first, in their
     usual order, then the other columns as read.
     """
+    numbered = number_columns(df)
     present = set(df.columns)
     chosen: dict[str, Column] = {}
     others: list[Column] = []
-    for c in df.columns:
-        target = aliases.get(c, c)
+    for name, number in zip(df.columns, numbered.columns):
+        target = aliases.get(name, name)
+        if target != name and target in present:
+            continue
+        column = F.col(number).alias(target)
         if target in EVENT_COLUMNS:
-            if target == c:
-                chosen[target] = F.col(f"`{c}`")
-            elif target not in present and target not in chosen:
-                chosen[target] = F.col(f"`{c}`").alias(target)
-        elif target == c:
-            others.append(F.col(f"`{c}`"))
-        elif target not in present:
-            others.append(F.col(f"`{c}`").alias(target))
-    ordered = [chosen[c] for c in EVENT_COLUMNS if c in chosen]
-    return df.select(*ordered, *others)
+            chosen.setdefault(target, column)
+        else:
+            others.append(column)
+    return numbered.select(*[chosen[c] for c in EVENT_COLUMNS if c in chosen], *others)
 
 
 def require_columns(df: DataFrame, names: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -154,16 +154,28 @@ def dedup_event_ids(df: DataFrame, key: str = "event_id", ts: Column | None = No
 
     Written as a ``min`` over a struct rather than a ranking window, so the
     shuffle carries one partial minimum per key and map task; a key repeated
-    many times never collects its rows in one task.
+    many times never collects its rows in one task.  The struct is both the
+    order and the row itself, so each value crosses the shuffle once.
     """
     order_ts = ts if ts is not None else F.col("event_timestamp")
-    ties = list(tie_columns) if tie_columns is not None else [c for c in df.columns if c != key]
     payload = [c for c in df.columns if c != key]
-    best = F.min(F.struct(earliest_row_key(order_ts, ties).alias("k"),
-                          *[F.col(c) for c in payload])).alias("_best")
+    ties = list(tie_columns) if tie_columns is not None else payload
+    rest = [c for c in payload if c not in ties]
+    best = F.min(earliest_row_key(order_ts, [*ties, *rest])).alias("_best")
     return df.groupBy(key).agg(best).select(
-        key, *[F.col(f"_best.{c}").alias(c) for c in payload]
-    ).select(*df.columns)
+        *[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in df.columns])
+
+
+def conform_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
+    """Raw event text under the canonical column names, null tokens as nulls.
+
+    Fails if a required column is absent.  Absent optional columns get their
+    defaults, an absent location is null; other columns pass through.
+    """
+    rules = rules or CleaningRules()
+    df = standardize_columns(null_tokens(raw, rules.null_tokens), rules.aliases)
+    df = fill_missing_columns(require_columns(df))
+    return df if "location" in df.columns else df.withColumn("location", F.lit(None).cast("string"))
 
 
 def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
@@ -192,14 +204,14 @@ def clean_events(raw: DataFrame, rules: CleaningRules | None = None,
     time does not parse are dropped just after it, so the parse is never
     evaluated twice.
     """
+    return clean_conformed(conform_events(raw, rules), rules, keep, drop_repeats)
+
+
+def clean_conformed(conformed: DataFrame, rules: CleaningRules | None = None,
+                    keep: Sequence[str] = (), drop_repeats: bool = True) -> DataFrame:
+    """The steps of :func:`clean_events` after :func:`conform_events`."""
     rules = rules or CleaningRules()
-    df = null_tokens(raw, rules.null_tokens)
-    df = standardize_columns(df, rules.aliases)
-    require_columns(df)
-    df = fill_missing_columns(df)
-    if "location" not in df.columns:
-        df = df.withColumn("location", F.lit(None).cast("string"))
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
+    text = conformed.select(*[F.col(c).cast("string").alias(c) for c in EVENT_COLUMNS], *keep)
     valid = (
         text.withColumn("_ts", parse_event_time(F.col("event_timestamp"), rules.timestamp_formats))
         .transform(drop_null_keys)

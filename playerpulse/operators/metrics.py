@@ -23,11 +23,14 @@ from playerpulse.functions.columns import (
     MICROS_PER_MINUTE,
     event_date,
     event_hour,
+    micros_between,
     minutes_between,
     parse_event_time,
     purchase_amount,
-    purchase_amount_decimal,
+    revenue_sums,
+    total_revenue,
 )
+from playerpulse.tables import number_columns
 
 PURCHASE = "InAppPurchase"
 SOCIAL = "SocialInteraction"
@@ -68,19 +71,20 @@ def analytics_view(df: DataFrame) -> DataFrame:
     null when it does not parse.  Stored date and hour are ignored, so a
     date filter meant for partition pruning belongs before this step.
     """
-    present = set(df.columns)
+    numbered = number_columns(df)
+    place = {name: number for name, number in zip(reversed(df.columns), reversed(numbered.columns))}
     cols: list[Column] = []
     for name, (options, default) in _SOURCES.items():
-        found = next((c for c in options if c in present), None)
+        found = next((c for c in options if c in place), None)
         if found is not None:
-            expr = F.col(f"`{found}`")
+            expr = F.col(place[found])
         elif default is None:
             raise EventTableError(f"event table lacks required column: {name}")
         else:
             expr = F.lit(default)
         kind = "double" if name == "purchase_amount" else "string"
         cols.append(expr.cast(kind).alias(name))
-    view = df.select(*cols)
+    view = numbered.select(*cols)
     parsed = parse_event_time(F.col("event_timestamp"))
     return view.withColumns({"event_date": event_date(parsed), "event_hour": event_hour(parsed)})
 
@@ -114,8 +118,8 @@ def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     """One row per player (null included), non-null date and extra ``keys``.
 
     Columns: ``first_ts``, ``last_ts``, ``events`` (rows with a timestamp),
-    ``rows``, ``purchases``, ``revenue`` (exact decimal sum of payload
-    amounts), ``social``, ``span_micros`` and ``session_micros`` (span raised
+    ``rows``, ``purchases``, ``revenue`` and ``long_revenue`` (the two parts
+    of the payload amounts' sum), ``social``, ``span_micros`` and ``session_micros`` (span raised
     to the one-minute floor when the day is a session, else null).
     """
     is_purchase = F.col("event_type") == F.lit(PURCHASE)
@@ -129,11 +133,11 @@ def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame
             F.count("event_timestamp").alias("events"),
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(is_purchase, 1)).alias("purchases"),
-            F.sum(F.when(is_purchase, purchase_amount_decimal(F.col("event_details")))).alias("revenue"),
+            *revenue_sums(F.col("event_details"), is_purchase),
             F.count(F.when(is_social, 1)).alias("social"),
         )
     )
-    span = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts"))
+    span = micros_between(F.col("first_ts"), F.col("last_ts"))
     is_session = F.col("player_id").isNotNull() & (F.col("events") > 1)
     return day.withColumns({
         "span_micros": span,
@@ -167,10 +171,7 @@ def session_durations(spans: DataFrame) -> DataFrame:
 
     Length is the span in minutes raised to at least one minute.
     """
-    micros = F.greatest(
-        F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")),
-        F.lit(MIN_SESSION_MICROS),
-    )
+    micros = F.greatest(micros_between(F.col("first_ts"), F.col("last_ts")), F.lit(MIN_SESSION_MICROS))
     return spans.where(F.col("events") > 1).select(
         "player_id", "date_only",
         (micros.cast("double") / F.lit(float(MICROS_PER_MINUTE))).alias("duration_minutes"),
@@ -191,7 +192,7 @@ def daily_series(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         (F.try_divide(F.sum("session_micros").cast("double"), F.count("session_micros"))
          / F.lit(float(MICROS_PER_MINUTE))).alias("avg_duration"),
         F.sum("purchases").alias("purchases"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        total_revenue(F.sum("revenue"), F.sum("long_revenue")).alias("revenue"),
         F.sum("social").alias("social"),
     )
 
@@ -214,7 +215,7 @@ def daily_monetization(summary: DataFrame) -> DataFrame:
         F.count("player_id").alias("dau"),
         F.count(F.when(identified & (F.col("purchases") > 0), 1)).alias("paying_users"),
         F.sum("purchases").alias("purchases"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
+        total_revenue(F.sum("revenue"), F.sum("long_revenue")).alias("revenue"),
     )
     return daily.withColumns({
         "arpdau": F.try_divide(F.col("revenue"), F.col("dau")),
@@ -267,7 +268,8 @@ def daily_revenue(events: DataFrame) -> DataFrame:
         events_of_type(events, PURCHASE)
         .where(F.col("event_date").isNotNull())
         .groupBy(F.col("event_date").alias("date"))
-        .agg(F.sum(purchase_amount_decimal(F.col("event_details"))).cast("double").alias("revenue"))
+        .agg(*revenue_sums(F.col("event_details"), F.lit(True)))
+        .select("date", total_revenue(F.col("revenue"), F.col("long_revenue")).alias("revenue"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from playerpulse.functions.columns import purchase_amount_decimal
+from playerpulse.functions.columns import revenue_sums, total_revenue
 from playerpulse.operators.metrics import PURCHASE
 
 
@@ -37,10 +37,9 @@ def daily_revenue_by_location(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("event_type") == PURCHASE)
         .groupBy("event_date", "location")
-        .agg(
-            F.sum(purchase_amount_decimal(F.col("event_details"))).cast("double").alias("revenue"),
-            F.count(F.lit(1)).alias("purchases"),
-        )
+        .agg(*revenue_sums(F.col("event_details"), F.lit(True)), F.count(F.lit(1)).alias("purchases"))
+        .select("event_date", "location",
+                total_revenue(F.col("revenue"), F.col("long_revenue")).alias("revenue"), "purchases")
     )
 
 
@@ -69,8 +68,8 @@ def top_players_by_events(events: DataFrame, k: int = 20) -> DataFrame:
 def player_lifetime_summary(events: DataFrame) -> DataFrame:
     """One row per player over all events.
 
-    First reduces to one row per player and day (and per player and device),
-    then to one row per player, so no step holds a player's raw rows.
+    First reduces to one row per player and day, with the few device types used
+    that day, then to one row per player, so no step holds a player's raw rows.
     """
     is_purchase = F.col("event_type") == PURCHASE
     days = events.groupBy("player_id", "event_date").agg(
@@ -78,24 +77,18 @@ def player_lifetime_summary(events: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(is_purchase, 1)).alias("purchases"),
-        F.sum(F.when(is_purchase, purchase_amount_decimal(F.col("event_details")))).alias("revenue"),
+        *revenue_sums(F.col("event_details"), is_purchase),
+        F.collect_set("device_type").alias("devices"),
     )
-    per_player = days.groupBy("player_id").agg(
+    return days.groupBy("player_id").agg(
         F.min("first_ts").alias("first_seen"),
         F.max("last_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("active_days"),
         F.sum("n").alias("events"),
         F.count(F.when(F.col("n") > 1, 1)).alias("sessions"),
         F.sum("purchases").alias("purchases"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"),
-    )
-    devices = (
-        events.select("player_id", "device_type").distinct()
-        .groupBy("player_id").agg(F.count("device_type").alias("devices"))
-    )
-    return per_player.join(devices, "player_id", "left").select(
-        "player_id", "first_seen", "last_seen", "active_days", "events", "sessions",
-        "purchases", "revenue", F.coalesce("devices", F.lit(0).cast("long")).alias("devices"),
+        total_revenue(F.sum("revenue"), F.sum("long_revenue")).alias("revenue"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("devices")))).cast("long").alias("devices"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from playerpulse.functions.columns import (
     MICROS_PER_MINUTE,
+    micros_between,
     parse_event_time,
     purchase_amount,
     strip_whitespace,
@@ -82,7 +83,7 @@ def repair_event_store(store: DataFrame) -> DataFrame:
     stored amount.
     """
     parsed = parse_event_time(F.col("event_timestamp"))
-    return store.select(*STORED_COLUMNS).withColumns({
+    return store.withColumns({
         "purchase_amount": F.when(F.col("event_type") == PURCHASE,
                                   purchase_amount(F.col("event_details")))
         .otherwise(F.col("purchase_amount")),
@@ -111,7 +112,7 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     same = F.lit(True)
     for c in payload:
         same = same & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
-    spread = F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")).cast("double") / 1e6
+    spread = micros_between(F.col("first_ts"), F.col("last_ts")).cast("double") / 1e6
     return per_id.where(F.col("copies") > 1).select(
         "event_id", "copies", "players", "first_ts", "last_ts",
         spread.alias("spread_seconds"), same.alias("same_payload"),
@@ -171,8 +172,7 @@ def late_arrival_profile(raw: DataFrame, deliveries: DataFrame,
     ts = parse_event_time(F.col("event_timestamp"))
     rows = raw.select("source_file", ts.alias("ts")).where(F.col("ts").isNotNull())
     lateness_hours = (
-        F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("arrived_at").cast("timestamp_ntz"))
-        .cast("double") / (60.0 * MICROS_PER_MINUTE)
+        micros_between(F.col("ts"), F.col("arrived_at")).cast("double") / (60.0 * MICROS_PER_MINUTE)
     )
     return (
         rows.join(first_arrival, "source_file")

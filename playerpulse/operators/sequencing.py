@@ -3,15 +3,13 @@
 Numbering a player's events, splitting them into sessions and giving the
 whole log gap-free ids all need the events in time order.  A plain window
 partitioned by player would send a hot account's entire history to one
-task, so every step here works in two levels:
+task.  Here the log is range-partitioned by player *and* time, so a busy
+player's history lies in as many partitions as its size asks for.  Rows are
+numbered inside each partition, and a summary with one row per partition and
+player carries the running offsets.
 
-1. rows are ranked inside small ``(player, time bucket)`` partitions, where
-   a bucket is a fixed slice of time (an hour by default);
-2. a per-bucket summary (one row per player and bucket, or per range of
-   players) carries the running offsets, and is joined back.
-
-The summaries are much smaller than the events and grow with the number of
-active player-hours, not with the events of the busiest player.
+The ordered log is kept in the checkpoint folder: events are computed once
+for all steps, and later steps see the same partitions.
 """
 
 from __future__ import annotations
@@ -22,229 +20,129 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from playerpulse.functions.columns import MICROS_PER_MINUTE
+from playerpulse.functions.columns import MICROS_PER_MINUTE, micros_between, minutes_between, seconds_text
+from playerpulse.tables import saved
 
 SEQUENCE_TIES = ("event_id", "event_type", "event_details", "device_type", "location")
-DEFAULT_BUCKET_SECONDS = 3600
-
-
-def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    """Index of the fixed time slice holding ``ts``, increasing with time."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-    return F.floor(micros / F.lit(bucket_seconds * 1_000_000)).cast("long")
-
 
-def _order(ts: str, ties: Sequence[str]) -> list[Column]:
-    return [F.col(ts).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in ties]
 
+def _in_order(events: DataFrame, ts: str, ties: Sequence[str]) -> DataFrame:
+    """Events with the number of their partition and their place in it, by player and time."""
+    order = [F.col(c).asc_nulls_first() for c in ("player_id", ts, *ties)]
+    parts = events.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return saved(parts.withColumn("_place", place))
 
-def _ranked_and_summary(events: DataFrame, ts: str, ties: Sequence[str],
-                        bucket_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """Rows ranked inside (player, bucket), and the per-bucket summary.
 
-    The summary holds, per player and bucket, the rows of earlier buckets
-    (``_offset``) and the player's total rows (``_total``).  Its windows
-    run per player over at most one row per active bucket, never over a
-    player's events.
-    """
-    bucketed = events.withColumn("_bucket", time_bucket(F.col(ts), bucket_seconds))
-    local = Window.partitionBy("player_id", "_bucket").orderBy(*_order(ts, ties))
-    ranked = bucketed.withColumn("_rank", F.row_number().over(local) - 1)
-    sizes = bucketed.groupBy("player_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+def _positions(events: DataFrame, ts: str, ties: Sequence[str]) -> DataFrame:
+    """Events with ``_position`` in the whole log, ``event_seq`` in the player's and the player's ``_total``."""
+    rows = _in_order(events, ts, ties)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    pieces = rows.groupBy("_part", "player_id").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     player = Window.partitionBy("player_id")
-    before = player.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = sizes.select(
-        "player_id", "_bucket",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    pieces = pieces.join(offsets, "_part").select(
+        F.col("_part").alias("_piece_part"), F.col("player_id").alias("_player"), "_offset",
+        F.min(F.col("_offset") + F.col("_first")).over(player).alias("_start"),
         F.sum("_n").over(player).alias("_total"),
     )
-    return ranked, summary
-
-
-def _attach(ranked: DataFrame, summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Join ranked rows to their bucket's summary row (null players match null)."""
-    cond = [ranked["player_id"].eqNullSafe(summary["player_id"]), ranked["_bucket"] == summary["_bucket"]]
-    extra = [summary[c] for c in summary.columns if c not in ("player_id", "_bucket")]
-    joined = ranked.join(summary, cond).select(*[ranked[c] for c in columns], ranked["_rank"], *extra)
-    return joined.withColumn("event_seq", (F.col("_offset") + F.col("_rank")).cast("long"))
+    same_piece = (F.col("_part") == F.col("_piece_part")) & F.col("player_id").eqNullSafe(F.col("_player"))
+    position = F.col("_offset") + F.col("_place")
+    return rows.join(pieces, same_piece).select(
+        *events.columns, "_total", position.alias("_position"),
+        (position - F.col("_start")).cast("long").alias("event_seq"),
+    )
 
 
 def sequence_player_events(events: DataFrame, ts: str = "event_timestamp",
-                           ties: Sequence[str] = SEQUENCE_TIES,
-                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                           ties: Sequence[str] = SEQUENCE_TIES) -> DataFrame:
     """Add ``event_seq``: each player's rows numbered from 0 in time order.
 
-    Ties in time are broken by ``ties`` ascending, nulls first.  Rows are
-    ranked within (player, bucket); the running count of earlier buckets
-    per player, computed on the small bucket summary, turns ranks into
-    positions over the player's whole history.  The only join is by
-    (player, bucket), so a hot player's rows spread over all their buckets.
+    Ties in time are broken by ``ties`` ascending, nulls first.
     """
-    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
-    return _attach(ranked, summary, events.columns).select(*events.columns, "event_seq")
+    return _positions(events, ts, ties).select(*events.columns, "event_seq")
 
 
-def _boundary_label(seq: Column, total: Column, event_type: Column) -> Column:
+def _boundary_label() -> Column:
     return (
-        F.when(seq == 0, F.lit("Login"))
-        .when(seq == total - 1, F.lit("Logout"))
-        .otherwise(event_type)
+        F.when(F.col("event_seq") == 0, F.lit("Login"))
+        .when(F.col("event_seq") == F.col("_total") - 1, F.lit("Logout"))
+        .otherwise(F.col("event_type"))
     )
 
 
 def label_player_boundaries(events: DataFrame, ts: str = "event_timestamp",
-                            ties: Sequence[str] = SEQUENCE_TIES,
-                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Number each player's events and relabel the first Login, the last Logout.
-
-    A player's total comes with the bucket summary, so no step joins a
-    per-player value back onto every event of that player.
-    """
-    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
-    joined = _attach(ranked, summary, events.columns)
-    return joined.withColumn(
-        "event_type", _boundary_label(F.col("event_seq"), F.col("_total"), F.col("event_type"))
-    ).select(*events.columns, "event_seq")
-
-
-def _player_starts(summary: DataFrame, ranges: int | None) -> DataFrame:
-    """Each player's first position in the log ordered by player id.
-
-    Per-player totals are range-partitioned by player id into ``ranges``
-    sorted slices; each slice sums its own counts, the few slice totals give
-    slice offsets, and a running sum inside each slice gives every player's
-    start.  No step holds all players in one task.
-    """
-    counts = summary.groupBy("player_id").agg(F.first("_total").alias("_n"))
-    n_ranges = ranges or max(1, summary.sparkSession.sparkContext.defaultParallelism)
-    sliced = (
-        counts.repartitionByRange(n_ranges, F.col("player_id").asc_nulls_first())
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    sliced = _stable(sliced)
-    slice_totals = sliced.groupBy("_slice").agg(F.sum("_n").alias("_total"))
-    slice_offsets = slice_totals.select(
-        "_slice",
-        F.coalesce(F.sum("_total").over(
-            Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_slice_offset"),
-    )
-    within = Window.partitionBy("_slice").orderBy(F.col("player_id").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (
-        sliced.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        .join(F.broadcast(slice_offsets), "_slice")
-        .select("player_id", (F.col("_slice_offset") + F.col("_before")).alias("_start"))
-    )
-
-
-def _with_global_positions(events: DataFrame, ts: str, ties: Sequence[str], bucket_seconds: int,
-                           ranges: int | None) -> DataFrame:
-    """Rows with ``event_seq``, the player's ``_total`` and global ``_position``."""
-    ranked, summary = _ranked_and_summary(events, ts, ties, bucket_seconds)
-    starts = _player_starts(summary, ranges)
-    placed = summary.join(starts, summary["player_id"].eqNullSafe(starts["player_id"])).select(
-        summary["*"], starts["_start"])
-    joined = _attach(ranked, placed, events.columns)
-    return joined.withColumn("_position", F.col("_start") + F.col("event_seq"))
+                            ties: Sequence[str] = SEQUENCE_TIES) -> DataFrame:
+    """Number each player's events and relabel the first Login, the last Logout."""
+    return _positions(events, ts, ties).withColumn("event_type", _boundary_label()).select(
+        *events.columns, "event_seq")
 
 
 def assign_event_ids(events: DataFrame, prefix: str = "E", ts: str = "event_timestamp",
-                     ties: Sequence[str] = SEQUENCE_TIES,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                     ranges: int | None = None) -> DataFrame:
-    """Gap-free ids ``E0, E1, ...`` over the log ordered by player, then time.
-
-    A row's position is the number of rows of smaller player ids plus its
-    ``event_seq``.  Player starts are computed on per-player totals and
-    attached to the (player, bucket) summary, so events join once, by
-    (player, bucket).
-    """
-    placed = _with_global_positions(events, ts, ties, bucket_seconds, ranges)
-    return placed.select(
+                     ties: Sequence[str] = SEQUENCE_TIES) -> DataFrame:
+    """Gap-free ids ``E0, E1, ...`` over the log ordered by player, then time."""
+    return _positions(events, ts, ties).select(
         F.concat(F.lit(prefix), F.col("_position").cast("string")).alias("new_event_id"),
         "player_id", "event_seq", F.col("event_id").alias("source_event_id"),
     )
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Fix partition assignment before it is reused by several branches.
-
-    With a checkpoint folder configured the slices are checkpointed there,
-    which also cuts lineage; otherwise they are cached for the job.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
-
-
-def relabel_and_renumber_events(events: DataFrame, prefix: str = "E",
-                                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def relabel_and_renumber_events(events: DataFrame, prefix: str = "E") -> DataFrame:
     """Rewrite cleaned events into the simulator's seven-column layout.
 
     Boundary labels, new sequential ids and second-resolution time text all
-    come from one pass: ranked rows joined once to their bucket summary.
+    come from one pass.
     """
-    placed = _with_global_positions(events, "event_timestamp", SEQUENCE_TIES, bucket_seconds, None)
-    return placed.select(
+    return _positions(events, "event_timestamp", SEQUENCE_TIES).select(
         F.concat(F.lit(prefix), F.col("_position").cast("string")).alias("event_id"),
         "player_id",
-        F.date_format("event_timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-        _boundary_label(F.col("event_seq"), F.col("_total"), F.col("event_type")).alias("type"),
+        seconds_text(F.col("event_timestamp")).alias("timestamp"),
+        _boundary_label().alias("type"),
         F.col("event_details").alias("details"),
         F.col("device_type").alias("device"),
         F.col("location").alias("country"),
     )
 
 
-def sessions_by_idle_gap(events: DataFrame, gap_minutes: float = 30.0, ts: str = "event_timestamp",
-                         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def sessions_by_idle_gap(events: DataFrame, gap_minutes: float = 30.0, ts: str = "event_timestamp") -> DataFrame:
     """Split each player's events into sessions at idle gaps over ``gap_minutes``.
 
     A gap exactly equal to the limit stays in the session; sessions may span
-    midnight.  Sessions are first cut inside (player, bucket) partitions;
-    the per-bucket summary then decides whether each bucket's first session
-    continues the previous bucket's last one, and a running sum numbers
-    sessions per player.  The final per-session aggregate is partial, so a
-    session of any length costs no single task more than its share.
+    midnight.  A row's predecessor is the row before it in its partition, or
+    the last row of the partition before.  Each partition reduces its rows to
+    sessions, and those that go on in the next partition are then merged.
+    Sessions of one player lie at least the gap apart, so numbering them puts
+    a number of rows together that only the time span bounds.
     """
-    gap_micros = int(round(gap_minutes * MICROS_PER_MINUTE))
-    t = F.col(ts)
-    bucketed = events.withColumn("_bucket", time_bucket(t, bucket_seconds))
-    local = Window.partitionBy("player_id", "_bucket").orderBy(*_order(ts, ["event_id"]))
-    prev = F.lag(t).over(local)
-    starts = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, t) > gap_micros)
-    cut = bucketed.withColumn("_start", starts.cast("int"))
-    cut = cut.withColumn("_local", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0)))
-
-    buckets = bucketed.groupBy("player_id", "_bucket").agg(
-        F.min(t).alias("_first"), F.max(t).alias("_last_ts"))
-    per_player = Window.partitionBy("player_id").orderBy("_bucket")
-    prev_last = F.lag("_last_ts").over(per_player)
-    joins = (prev_last.isNotNull()
-             & (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) <= gap_micros)).cast("int")
-    local_counts = cut.groupBy("player_id", "_bucket").agg(F.max("_local").alias("_sessions"))
-    summary = buckets.join(local_counts, ["player_id", "_bucket"]).withColumn("_joins", joins)
-    summary = summary.withColumn(
-        "_base",
-        F.coalesce(F.sum(F.col("_sessions") - F.col("_joins")).over(
-            per_player.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("player_id", "_bucket", "_base", "_joins")
-
-    numbered = cut.join(summary, ["player_id", "_bucket"]).withColumn(
-        "session_no", (F.col("_base") + F.col("_local") - F.col("_joins")).cast("long"))
-    first_event = F.min(F.struct(t.alias("t"), F.col("event_id").alias("id"),
-                                 F.col("event_type").alias("type")))
-    sessions = numbered.groupBy("player_id", "session_no").agg(
-        F.min(t).alias("session_start"),
-        F.max(t).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        first_event.alias("_first_event"),
+    rows = _in_order(events.select("player_id", ts, "event_id", "event_type"), ts, ["event_id"])
+    this = F.struct(F.col("player_id").alias("player"), F.col(ts).alias("t"))
+    edges = rows.groupBy("_part").agg(F.max_by(this, "_place").alias("_last"))
+    edges = edges.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
+    within = Window.partitionBy("_part").orderBy("_place")
+    linked = rows.join(F.broadcast(edges), "_part").withColumn(
+        "_previous", F.coalesce(F.lag(this).over(within), F.col("_before")))
+    gap = micros_between(F.col("_previous.t"), F.col(ts))
+    goes_on = (F.col("_previous").isNotNull() & F.col("_previous.player").eqNullSafe(F.col("player_id"))
+               & (gap <= int(round(gap_minutes * MICROS_PER_MINUTE))))
+    starts = F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)
+    pieces = saved(
+        linked.withColumn("_run", F.sum(starts).over(within)).groupBy("_part", "_run", "player_id").agg(
+            F.min(ts).alias("first"), F.max(ts).alias("last"), F.count("*").alias("n"),
+            F.min(F.struct(F.col(ts).alias("t"), "event_id", "event_type")).alias("opening"))
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.groupBy("_part").agg(F.max("_run").alias("_runs")).select(
+        "_part", F.coalesce(F.sum("_runs").over(earlier), F.lit(0)).alias("_offset"))
+    sessions = pieces.join(F.broadcast(offsets), "_part").groupBy(
+        "player_id", (F.col("_offset") + F.col("_run")).alias("_session")
+    ).agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("events"), F.min("opening").alias("opening"),
     )
+    number = F.row_number().over(Window.partitionBy("player_id").orderBy("_session"))
     return sessions.select(
-        "player_id", "session_no", "session_start", "session_end", "events",
-        (F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")).cast("double")
-         / F.lit(float(MICROS_PER_MINUTE))).alias("duration_minutes"),
-        F.coalesce(F.col("_first_event.type") == F.lit("Login"), F.lit(False)).alias("opened_by_login"),
+        "player_id", number.cast("long").alias("session_no"), "session_start", "session_end", "events",
+        minutes_between(F.col("session_start"), F.col("session_end")).alias("duration_minutes"),
+        F.coalesce(F.col("opening.event_type") == "Login", F.lit(False)).alias("opened_by_login"),
     )

@@ -1,17 +1,15 @@
 """Jobs that keep the stored event tables: write, refresh, merge and repair.
 
 The tables are ordinary Spark tables (Parquet, partitioned), so every job
-here is a DataFrame plan plus one write.  Jobs that change part of a table
-rewrite only the partitions they touch, with dynamic partition overwrite,
-and always compute the new partitions completely before the first byte of
-the table changes: either from a staged copy or through a second table that
-replaces the first by rename.
+here is a DataFrame plan plus one write.  A refresh rewrites only the
+partitions it touches, a merge only adds rows, and a repair writes a second
+table that takes the first one's name.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,24 +22,12 @@ from playerpulse.operators.metrics import session_durations, player_day_spans
 from playerpulse.operators.quality import quarantine, repair_event_store
 from playerpulse.plans.dashboard import metrics_from_events
 from playerpulse.rules import CLEANED_COLUMNS, EVENT_COLUMNS, CleaningRules
-from playerpulse.sources.events_io import path_exists, write_event_table
+from playerpulse.sources.events_io import write_event_table
 
 # Tie-breaking columns for keeping one cleaned row per event id.
 ID_DEDUP_TIES = ("player_id", "event_type", "event_details", "device_type", "location")
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created earlier in the same call."""
-    p, fs = _hadoop_path(spark, path)
-    fs.delete(p, True)
-
-
 @contextmanager
 def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
     """Within the block, an overwrite replaces only the partitions it writes."""
@@ -129,56 +115,66 @@ def refresh_event_dates(spark: SparkSession, all_raw: DataFrame, new_raw: DataFr
     return dates
 
 
-def id_bucket(col_name: str = "event_id", buckets: int = 64):
-    """Stable hash bucket of an event id, used to partition merged tables."""
-    return F.pmod(F.xxhash64(F.col(col_name)), F.lit(buckets)).cast("int")
+def upsert_by_event_id(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
+    """Merge cleaned ``updates`` into the Parquet table at ``path``, one row per event id.
+
+    Only the updates' own rows are written, beside those already there; the
+    table is read by :func:`read_by_event_id`, which settles which row an id
+    keeps.  So applying a source twice, or sources in any order, gives the same
+    table, and a failed write is mended by running it again.
+    """
+    dedup_event_ids(updates.select(*CLEANED_COLUMNS), tie_columns=ID_DEDUP_TIES).write.mode("append").parquet(path)
+    return read_by_event_id(spark, path)
+
+
+def read_by_event_id(spark: SparkSession, path: str) -> DataFrame:
+    """The earliest row of each event id in a table kept by :func:`upsert_by_event_id`."""
+    return dedup_event_ids(spark.read.parquet(path).select(*CLEANED_COLUMNS), tie_columns=ID_DEDUP_TIES)
 
 
-def upsert_by_event_id(spark: SparkSession, path: str, updates: DataFrame,
-                       buckets: int = 64, ties: Sequence[str] = ID_DEDUP_TIES) -> DataFrame:
-    """Merge cleaned ``updates`` into the table at ``path``, one row per event id.
+def compact_by_event_id(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Write such a table to the new folder ``target`` without the rows that no id keeps.
 
-    The table is Parquet partitioned by a hash bucket of ``event_id``.  An
-    unseen id is inserted; a held id keeps whichever row is earliest
-    (timestamp, then ``ties``), so applying a source twice, or sources in
-    any order, gives the same table.  Only buckets that receive updates are
-    rewritten: their merged contents are staged first and then swapped in
-    by dynamic partition overwrite, so a failure leaves the table as it was.
-    Rows of untouched buckets are never read or written.
+    Run it now and then and let later merges go on in ``target``.
     """
-    fresh = dedup_event_ids(updates.select(*CLEANED_COLUMNS), tie_columns=list(ties))
-    fresh = fresh.withColumn("id_bucket", id_bucket("event_id", buckets))
-    if not path_exists(spark, path):
-        fresh.write.mode("overwrite").partitionBy("id_bucket").parquet(path)
-        return spark.read.parquet(path).select(*CLEANED_COLUMNS)
-    current = spark.read.parquet(path)
-    touched = [r["id_bucket"] for r in fresh.select("id_bucket").distinct().collect()]
-    held = current.where(F.col("id_bucket").isin(touched)).select(*CLEANED_COLUMNS)
-    merged = dedup_event_ids(held.unionByName(fresh.drop("id_bucket")), tie_columns=list(ties))
-    merged = merged.withColumn("id_bucket", id_bucket("event_id", buckets))
-    staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("id_bucket").parquet(staging)
-    try:
-        with dynamic_partition_overwrite(spark):
-            (
-                spark.read.parquet(staging).select(*CLEANED_COLUMNS, "id_bucket")
-                .write.mode("overwrite").partitionBy("id_bucket").parquet(path)
-            )
-    finally:
-        _delete_own(spark, staging)
-    return spark.read.parquet(path).select(*CLEANED_COLUMNS)
+    read_by_event_id(spark, path).write.parquet(target)
+    return read_by_event_id(spark, target)
+
+
+class RewriteError(RuntimeError):
+    """A rewritten table doesn't have the rows of the stored one."""
+
+
+def _same_count(spark: SparkSession, table: str, expected: int) -> None:
+    found = spark.table(table).count()
+    if found != expected:
+        raise RewriteError(f"{table} has {found} rows instead of {expected}")
 
 
 def repair_event_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a stored event table with date, hour and amount recomputed.
 
-    The repaired rows go to a new table first; only after that write
-    succeeds is the old table dropped and the new one renamed into its
-    place, so a failed rewrite leaves the stored table untouched.
+    The repaired rows go to a new table with the same columns and partitioning,
+    which then takes the name of the stored one.  That one stays as
+    ``<table>_before_<id>`` until someone drops it.  If the number of rows isn't
+    the same before and after, it gets its name back and the job fails.  (So it
+    does for partitioned tables in Spark's in-memory catalog, which loses track
+    of partitions when a table is renamed.)
     """
-    repaired = repair_event_store(spark.table(table))
-    staging = f"{table}__repair_{uuid.uuid4().hex[:12]}"
-    repaired.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    return spark.table(table)
+    stored = spark.table(table)
+    partitions = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    run = uuid.uuid4().hex[:12]
+    repaired, before = f"{table}_repaired_{run}", f"{table}_before_{run}"
+    repair_event_store(stored).write.format("parquet").partitionBy(*partitions).saveAsTable(repaired)
+    n_rows = stored.count()
+    _same_count(spark, repaired, n_rows)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {before}")
+    try:
+        spark.sql(f"ALTER TABLE {repaired} RENAME TO {table}")
+        _same_count(spark, table, n_rows)
+    except Exception:
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} RENAME TO {repaired}")
+        spark.sql(f"ALTER TABLE {before} RENAME TO {table}")
+        raise
+    return spark.table(table).select(*stored.columns)

@@ -7,19 +7,25 @@ and two files with different column orders never swap values.
 
 from __future__ import annotations
 
+import csv
+import io
+import json
+import re
 from collections.abc import Sequence
 
+import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from playerpulse.functions.columns import parse_event_time
 from playerpulse.rules import CLEANED_COLUMNS, EVENT_COLUMNS
+from playerpulse.tables import number_columns
 
 DEFAULT_TABLE_CANDIDATES = ("events", "cleaned_events")
 
 
-
 class SourceMissingError(FileNotFoundError):
     """The input path does not exist."""
 
@@ -41,6 +47,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, absolute and without ``..``, so that paths can be compared."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(hpath).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
+
 def csv_reader(spark: SparkSession, schema: StructType | None = None, multi_line: bool = False,
                mode: str = "PERMISSIVE"):
     """A CSV reader configured for delivered event files.
@@ -75,39 +89,32 @@ def list_input_files(spark: SparkSession, path: str | Sequence[str]) -> list[str
     return sorted(spark.read.format("text").load(paths).inputFiles())
 
 
-def _first_csv_records(batches):
-    """mapInPandas body: the parsed header record of each file path."""
-    import csv
-    import json
+def first_record(uri: str) -> list[str]:
+    """The first record of a CSV file that isn't a blank line, whatever its length; empty if there is none."""
+    # Arrow knows the object store that Hadoop calls s3a or s3n as s3.
+    fs, path = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    csv.field_size_limit(1 << 30)
+    with fs.open_input_stream(path) as stream, io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
+        return next((record for record in csv.reader(text) if len(record) > 1 or "".join(record).strip()), [])
 
-    import pandas as pd
-    import pyarrow.fs as pafs
 
+def _first_records(batches):
     for pdf in batches:
-        headers = []
-        for uri in pdf["path"]:
-            fs, rel = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_stream(rel) as stream:
-                head = stream.read(1 << 16).decode("utf-8-sig", errors="replace")
-            first = head.splitlines()[0] if head else ""
-            headers.append(json.dumps(next(csv.reader([first]), [])))
-        yield pd.DataFrame({"path": pdf["path"], "header": headers})
+        yield pd.DataFrame({"path": pdf["path"], "header": [json.dumps(first_record(uri)) for uri in pdf["path"]]})
 
 
 def probe_headers(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
     """Group files by their exact header record.
 
-    The first bytes of each file are read inside executor tasks, so probing
-    scales with the cluster, not the driver; only one short record per file
-    returns.  Files without a header line are left out.
+    Headers are read inside executor tasks, so probing scales with the
+    cluster; one record per file returns.  Files without any record are left
+    out.
     """
-    import json
-
     if not files:
         return {}
     paths = spark.createDataFrame([(f,) for f in files], "path string")
     tasks = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    probed = paths.repartition(tasks).mapInPandas(_first_csv_records, "path string, header string")
+    probed = paths.repartition(tasks).mapInPandas(_first_records, "path string, header string")
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in probed.collect():
         header = tuple(json.loads(row["header"]))
@@ -117,7 +124,7 @@ def probe_headers(spark: SparkSession, files: Sequence[str]) -> dict[tuple[str,
 
 
 def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], conform=None,
-                       multi_line: bool = True, mode: str = "PERMISSIVE") -> DataFrame:
+                       multi_line: bool = False, mode: str = "PERMISSIVE") -> DataFrame:
     """Read CSV files whose headers may differ, each by its own header.
 
     Files sharing a header are read together with an all-text schema of
@@ -125,12 +132,17 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], conform=N
     ``conform`` (a ``DataFrame -> DataFrame`` step such as renaming aliases)
     runs on each group before the groups are unioned by name; columns a
     group lacks are null in its rows.
+
+    By default a record is one line, and several tasks share a large file.
+    Set ``multi_line`` for files with line breaks inside quoted fields; each
+    file is then read by one task.
     """
     groups = probe_headers(spark, list_input_files(spark, path))
     parts = []
     for header, files in sorted(groups.items()):
-        part = csv_reader(spark, text_schema(header), multi_line, mode).option(
-            "enforceSchema", True).csv(files)
+        # Read by position: names that differ only in case can't stand in one schema.
+        numbered = text_schema([f"_{i}" for i in range(len(header))])
+        part = csv_reader(spark, numbered, multi_line, mode).option("enforceSchema", True).csv(files).toDF(*header)
         parts.append(conform(part) if conform is not None else part)
     if not parts:
         return spark.createDataFrame([], text_schema(EVENT_COLUMNS))
@@ -141,27 +153,25 @@ def read_csv_by_header(spark: SparkSession, path: str | Sequence[str], conform=N
 
 
 def read_events_csv(spark: SparkSession, path: str | Sequence[str],
-                    columns: Sequence[str] = EVENT_COLUMNS, multi_line: bool = True,
+                    columns: Sequence[str] = EVENT_COLUMNS, multi_line: bool = False,
                     mode: str = "PERMISSIVE") -> DataFrame:
     """Read delivered event CSV files with a header into all-text columns.
 
     Each file is read by its own header, so files listing the columns in
     another order still map values by name.  An empty field reads as null;
     every other value, surrounding whitespace and quotes included, reads
-    back exactly.  ``multi_line`` allows quoted fields spanning lines.  A
-    missing source raises :class:`SourceMissingError`.
+    back exactly.  ``multi_line`` allows quoted fields spanning lines, at the
+    price of one task per file.  A missing source raises
+    :class:`SourceMissingError`.
     """
-    df = read_csv_by_header(spark, path, multi_line=multi_line, mode=mode)
-    return df.select(*[
-        (F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in columns
-    ])
-
+    def pick(part: DataFrame) -> DataFrame:
+        numbered = number_columns(part)
+        place = dict(zip(reversed(part.columns), reversed(numbered.columns)))
+        return numbered.select(*[
+            (F.col(place[c]) if c in place else F.lit(None).cast("string")).alias(c) for c in columns
+        ])
 
-def timestamp_text(ts):
-    """``yyyy-MM-dd HH:mm:ss``, plus ``.SSSSSS`` only when the time has a fraction."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    return F.when(F.date_format(ts, "SSSSSS") == "000000", whole).otherwise(
-        F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return read_csv_by_header(spark, path, pick, multi_line, mode).select(*columns)
 
 
 def write_events_csv(df: DataFrame, path: str) -> None:
@@ -173,7 +183,7 @@ def write_events_csv(df: DataFrame, path: str) -> None:
     ``yyyy-MM-dd``.
     """
     out = df.select(*[
-        timestamp_text(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "timestamp_ntz"
+        F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "timestamp_ntz"
         else F.col(f.name)
         for f in df.schema.fields
     ])
@@ -190,9 +200,9 @@ def write_events_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_cleaned_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read back cleaned events written by :func:`write_events_csv`."""
-    raw = csv_reader(spark, text_schema(CLEANED_COLUMNS), multi_line=True).csv(path)
+    raw = csv_reader(spark, text_schema(CLEANED_COLUMNS), multi_line).csv(path)
     return raw.select(
         *[F.col(c) for c in EVENT_COLUMNS if c != "event_timestamp"],
         parse_event_time(F.col("event_timestamp")).alias("event_timestamp"),

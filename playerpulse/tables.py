@@ -1,4 +1,4 @@
-"""Locating the input tables of a data folder.
+"""Locating the input tables of a data folder, and small helpers for any table.
 
 A data folder holds one Parquet dataset per table, named ``<table>.parquet``.
 Jobs take the folder as an argument and read only the columns they use;
@@ -8,7 +8,6 @@ Parquet column pruning and filter pushdown do the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_EVENTS = "game_events_raw"
 FILE_DELIVERIES = "file_deliveries"
@@ -21,26 +20,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A dataset held in a few large row groups is read by a few tasks, and the
-    per-row work after the scan (token checks, regex parsing, partial
-    aggregation) then runs on those few cores only.  Such a scan is spread
-    round-robin over the default parallelism.  A large dataset already
-    yields many splits, so for it this is a no-op and adds no shuffle.
-    Rows are spread by a hash of all their columns rather than round-robin,
-    which would sort every partition first to stay deterministic on retry.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target, *[F.col(f"`{c}`") for c in df.columns])
-    return df
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``."""
-    return spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def raw_events(spark: SparkSession, data_dir: str, with_source: bool = False) -> DataFrame:
@@ -49,7 +31,25 @@ def raw_events(spark: SparkSession, data_dir: str, with_source: bool = False) ->
     return df if with_source else df.drop("source_file")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or spark.sparkContext.getCheckpointDir()
+def number_columns(df: DataFrame) -> DataFrame:
+    """``df`` with columns named by position.
+
+    Spark resolves names without regard to case, so a table with both
+    ``location`` and ``Location`` can only be taken apart by position.
+    """
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names; one in the warehouse if it is unset."""
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return named or context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

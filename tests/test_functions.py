@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.columns import (
     format_event_details,
+    hour_start,
     minutes_between,
     normalize_id,
     null_if_token,
     parse_event_time,
     purchase_amount,
+    revenue_sums,
+    seconds_text,
     strip_whitespace,
     timestamp_from_offset,
+    total_revenue,
 )
 
 TIME_CASES = [
@@ -59,17 +63,35 @@ def test_parse_event_time_extra_layouts(spark):
     assert got == [dt.datetime(2023, 1, 2, 6, 17, 11), dt.datetime(2023, 1, 2, 6, 17)]
 
 
-def test_parse_does_not_depend_on_session_time_zone(spark):
-    df = spark.createDataFrame([("2023-03-26 02:30:00",)], "t string")
+def test_times_do_not_depend_on_session_time_zone(spark):
+    """02:30 is skipped in Berlin on that day, which must not matter."""
+    early, skipped = (F.lit(t).cast("timestamp_ntz") for t in ("2023-03-26 01:30:00", "2023-03-26 02:30:00"))
+    layout = ("yyyy/MM/dd HH:mm",)
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         results = []
         for zone in ("UTC", "Europe/Berlin", "America/Los_Angeles"):
             spark.conf.set("spark.sql.session.timeZone", zone)
-            results.append(df.select(parse_event_time(F.col("t")).alias("p")).first()["p"])
+            results.append(tuple(spark.range(1).select(
+                parse_event_time(F.lit("2023-03-26 02:30:00")),
+                parse_event_time(F.lit("2023/03/26 02:30"), layout),
+                minutes_between(early, skipped),
+                timestamp_from_offset(early, F.lit(3600)),
+                hour_start(skipped),
+                seconds_text(skipped),
+            ).first()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert results == [dt.datetime(2023, 3, 26, 2, 30)] * 3
+    moment = dt.datetime(2023, 3, 26, 2, 30)
+    assert results == [(moment, moment, 60.0, "2023-03-26 02:30:00", moment.replace(minute=0), "2023-03-26 02:30:00")] * 3
+
+
+def test_revenue_is_exact_and_keeps_long_amounts(spark):
+    df = spark.createDataFrame([("Amount:$0.1",)] * 10 + [("Amount:$0.0000001",), ("none",), (None,)], "d string")
+    total = lambda rows: rows.agg(*revenue_sums(F.col("d"), F.lit(True))).select(
+        total_revenue(F.col("revenue"), F.col("long_revenue"))).first()[0]
+    assert total(df) == 1.0000001
+    assert total(df.unionByName(spark.createDataFrame([("Amount:$1" + "0" * 30,)], "d string"))) == 1e30
 
 
 AMOUNT_CASES = [
@@ -80,6 +102,9 @@ AMOUNT_CASES = [
     ("Amount:$1 Amount:$2", 1.0),
     ("RefundAmount:$7", 7.0),
     ("Amount:　$2.49", 2.49),
+    ("Amount:$0.1234567", 0.1234567),
+    ("Amount:$1234567890123456789", 1234567890123456789.0),
+    ("Amount:$1234567890123456789012345", 1234567890123456789012345.0),
     ("Amount:$.99", 0.0),
     ("Amount:$-5", 0.0),
     ("amount:$5", 0.0),
@@ -127,11 +152,12 @@ def test_minutes_between_fractional(spark):
 def test_format_event_details(spark):
     rows = [("LevelComplete", 7, 1200, None, None), ("InAppPurchase", None, None, "1234.005", None),
             ("SocialInteraction", None, None, None, "Chat"), ("Login", 1, 2, "3", "x"),
-            ("LevelComplete", None, 5, None, None), (None, 1, 1, None, None)]
+            ("LevelComplete", None, 5, None, None), (None, 1, 1, None, None),
+            ("InAppPurchase", None, None, "1.0049996", None)]
     df = spark.createDataFrame(rows, "t string, l long, s long, a string, x string")
     got = [r["d"] for r in df.select(format_event_details(
-        F.col("t"), F.col("l"), F.col("s"), F.col("a").cast("decimal(24,6)"), F.col("x")).alias("d")).collect()]
-    assert got == ["Level:7,Score:1200", "Amount:$1234.01", "Action:Chat", "", None, ""]
+        F.col("t"), F.col("l"), F.col("s"), F.col("a").cast("decimal(24,8)"), F.col("x")).alias("d")).collect()]
+    assert got == ["Level:7,Score:1200", "Amount:$1234.01", "Action:Chat", "", None, "", "Amount:$1.00"]
 
 
 def test_timestamp_from_offset(spark):

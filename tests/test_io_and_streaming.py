@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playerpulse.operators import cleaning as C
@@ -40,7 +41,7 @@ def test_read_events_csv_exact_and_by_name(spark, scratch):
     src = os.path.join(scratch, "in")
     _write(src, "a.csv", FILE_A)
     _write(src, "b.csv", FILE_B_REORDERED)
-    rows = events_io.read_events_csv(spark, src).collect()
+    rows = events_io.read_events_csv(spark, src, multi_line=True).collect()
     assert len(rows) == 7
     by_id = {(r["event_id"], r["player_id"]): r for r in rows}
     assert by_id[("E2", "P1")]["event_details"] == 'Action:Chat, said "hi"'
@@ -50,6 +51,82 @@ def test_read_events_csv_exact_and_by_name(spark, scratch):
     assert by_id[("E1", "P1")]["event_details"] is None
 
 
+def test_odd_headers(spark, scratch):
+    """Blank first lines, very long headers and names that differ only in case lose no row."""
+    src = os.path.join(scratch, "in")
+    _write(src, "blank.csv", "\n" + HEADER + "E1,P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    _write(src, "long.csv", f"{'x' * 200_000},{HEADER}1,E2,P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    _write(src, "both.csv", "Location," + HEADER + "Nowhere,E3,P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    _write(src, "empty.csv", "")
+    rows = events_io.read_events_csv(spark, src).collect()
+    assert sorted((r["event_id"], r["location"]) for r in rows) == [("E1", "Peru"), ("E2", "Peru"), ("E3", "Peru")]
+    cleaned = cleaning_job.clean_csv_files(spark, src).collect()
+    assert sorted((r["event_id"], r["location"]) for r in cleaned) == [("E1", "Peru"), ("E2", "Peru"), ("E3", "Peru")]
+
+
+def test_large_file_is_shared_by_tasks(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _write(src, "a.csv", HEADER + "".join(f"E{i},P1,2023-01-01 10:00:00,Login,,PC,Peru\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        df = events_io.read_events_csv(spark, src)
+        assert df.rdd.getNumPartitions() > 1
+        assert df.select("event_id").distinct().count() == df.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_repair_keeps_rows_columns_and_the_old_table(spark):
+    schema = ("event_id string, event_timestamp string, event_type string, event_details string, "
+              "purchase_amount double, event_hour int, note string, event_date date")
+    day = dt.date(2023, 1, 9)
+    rows = [("E1", "2023-01-01 10:00:00", "InAppPurchase", "Amount:$2.50", 9.0, 3, "a", day),
+            ("E2", "junk", "Login", None, 4.99, 3, "b", day)]
+    spark.sql("DROP TABLE IF EXISTS drifted")
+    spark.createDataFrame(rows, schema).write.saveAsTable("drifted")
+    repaired = sorted(map(tuple, storage.repair_event_table(spark, "drifted").collect()))
+    assert repaired == [("E1", *rows[0][1:4], 2.5, 10, "a", dt.date(2023, 1, 1)), ("E2", *rows[1][1:4], 4.99, None, "b", None)]
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("drifted_before")]
+    assert sorted(map(tuple, spark.table(kept[0]).collect())) == rows
+
+
+def test_failed_repair_leaves_the_table(spark):
+    """The in-memory catalog loses the partitions of a renamed table, so the swap must be undone."""
+    rows = [("E1", "2023-01-01 10:00:00", "Login", None, 1.0, 3, dt.date(2023, 1, 9))]
+    schema = ("event_id string, event_timestamp string, event_type string, event_details string, "
+              "purchase_amount double, event_hour int, event_date date")
+    spark.sql("DROP TABLE IF EXISTS drifted_by_date")
+    spark.createDataFrame(rows, schema).write.partitionBy("event_date").saveAsTable("drifted_by_date")
+    with pytest.raises(storage.RewriteError):
+        storage.repair_event_table(spark, "drifted_by_date")
+    assert [tuple(r) for r in spark.table("drifted_by_date").collect()] == rows
+
+
+def test_stream_refuses_another_column_order(spark, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    _write(inbox, "b.csv", FILE_B_REORDERED)
+    with pytest.raises(StreamingQueryException):
+        S.clean_incremental(spark, inbox, out, ckpt).awaitTermination()
+
+
+def test_watermarked_counts(spark, scratch):
+    """Closed hours have exact counts; a raw repeat counts once, a row past the limit doesn't count.
+
+    Spark tells late rows by the limit that held in the piece before.
+    """
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    line = "{},P1,2023-01-{} 10:00:00,Login,,PC,Peru\n"
+    pieces = [line.format("E1", "01") * 2 + line.format("e1", "01"), line.format("E2", "05"), line.format("E5", "06"),
+              line.format("E3", "01") + line.format("E4", "09")]
+    for n, piece in enumerate(pieces):
+        _write(inbox, f"{n}.csv", HEADER + piece)
+        os.utime(os.path.join(inbox, f"{n}.csv"), (1_700_000_000 + n,) * 2)
+    S.streaming_hourly_counts_watermarked(spark, inbox, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).select("hour_start", "events").collect()))
+    assert got == [(dt.datetime(2023, 1, 1, 10), 2), (dt.datetime(2023, 1, 5, 10), 1), (dt.datetime(2023, 1, 6, 10), 1)]
+
+
 def test_missing_source_fails(spark, scratch):
     with pytest.raises(events_io.SourceMissingError):
         events_io.read_events_csv(spark, os.path.join(scratch, "absent"))
@@ -58,12 +135,12 @@ def test_missing_source_fails(spark, scratch):
 def test_write_events_csv_round_trip(spark, scratch):
     src = os.path.join(scratch, "in")
     _write(src, "a.csv", FILE_A)
-    cleaned = C.clean_events(events_io.read_events_csv(spark, src))
+    cleaned = C.clean_events(events_io.read_events_csv(spark, src, multi_line=True))
     out = os.path.join(scratch, "out")
     _write(out, "old-part.csv", "stale\n")
     events_io.write_events_csv(cleaned, out)
     assert not os.path.exists(os.path.join(out, "old-part.csv"))
-    back = sorted(tuple(r) for r in events_io.read_cleaned_csv(spark, out).collect())
+    back = sorted(tuple(r) for r in events_io.read_cleaned_csv(spark, out, multi_line=True).collect())
     assert back == sorted(tuple(r) for r in cleaned.collect())
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
                    for f in os.listdir(out) if f.endswith(".csv"))
@@ -74,11 +151,14 @@ def test_run_cleaning_job_counts_and_guards(spark, scratch):
     src = os.path.join(scratch, "in")
     _write(src, "a.csv", FILE_A)
     _write(src, "b.csv", FILE_B_REORDERED)
-    stats = cleaning_job.run_cleaning_job(spark, src, os.path.join(scratch, "table"), table_name="job_out")
+    stats = cleaning_job.run_cleaning_job(spark, src, os.path.join(scratch, "table"), table_name="job_out",
+                                          multi_line=True)
     assert (stats.total, stats.kept) == (7, 4)
     assert spark.table("job_out").count() == 4
-    with pytest.raises(cleaning_job.OverlappingPathsError):
-        cleaning_job.run_cleaning_job(spark, src, os.path.join(src, "nested"))
+    for overlapping in (os.path.join(src, "nested"), f"file:{src}", f"file://{src}/", f"{src}/../in", scratch):
+        with pytest.raises(cleaning_job.OverlappingPathsError):
+            cleaning_job.run_cleaning_job(spark, src, overlapping)
+    assert sorted(os.listdir(src)) == ["a.csv", "b.csv"]
     with pytest.raises(events_io.SourceMissingError):
         cleaning_job.run_cleaning_job(spark, os.path.join(scratch, "none"), os.path.join(scratch, "t2"))
     _write(os.path.join(scratch, "bad"), "c.csv", "event_id,event_timestamp,event_type\nE1,2023-01-01 10:00:00,Login\n")
@@ -106,7 +186,7 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     for order in ((late, early), (early, late, late)):
         path = os.path.join(scratch, f"t{len(results)}")
         for part in order:
-            out = storage.upsert_by_event_id(spark, path, C.clean_events(part), buckets=4)
+            out = storage.upsert_by_event_id(spark, path, C.clean_events(part))
         results.append(sorted((r["event_id"], r["event_timestamp"]) for r in out.collect()))
     assert results[0] == results[1] == [("E1", dt.datetime(2023, 1, 1, 10, 0)),
                                         ("E2", dt.datetime(2023, 1, 1, 11, 0))]
@@ -114,7 +194,7 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
 
 def test_incremental_cleaning_equals_batch_across_restart(spark, scratch):
     inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
-    _write(inbox, "a.csv", FILE_A)
+    _write(inbox, "a.csv", FILE_A.replace("\nsecond line", ""))
     q = S.clean_incremental(spark, inbox, out, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     # The second file repeats a row of the first one, delivered after a restart.

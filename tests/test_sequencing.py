@@ -43,17 +43,28 @@ def _expected_seq(rows):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86400])
-def test_sequence_matches_brute_force(spark, bucket_seconds):
+@pytest.fixture(params=[1, 7, 40])
+def partitions(spark, request):
+    """Different numbers of ranges, so that runs and players cross their edges."""
+    keys = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in keys}
+    for key, value in keys.items():
+        spark.conf.set(key, value)
+    yield request.param
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_sequence_matches_brute_force(spark, partitions):
     rows = _log()
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     got = {r["event_id"]: r["event_seq"] for r in
-           S.sequence_player_events(df, bucket_seconds=bucket_seconds).collect()}
+           S.sequence_player_events(df).collect()}
     expected = _expected_seq(rows)
     assert got == {k: v[1] for k, v in expected.items()}
 
 
-def test_labels_and_ids_match_brute_force(spark):
+def test_labels_and_ids_match_brute_force(spark, partitions):
     rows = _log(11)
     df = spark.createDataFrame(rows, SCHEMA)
     expected = _expected_seq(rows)
@@ -64,11 +75,11 @@ def test_labels_and_ids_match_brute_force(spark):
         assert labels[r[0]] == want
     order = sorted(rows, key=lambda r: (r[1], expected[r[0]][1]))
     want_ids = {r[0]: f"E{i}" for i, r in enumerate(order)}
-    got_ids = {r["source_event_id"]: r["new_event_id"] for r in S.assign_event_ids(df, ranges=3).collect()}
+    got_ids = {r["source_event_id"]: r["new_event_id"] for r in S.assign_event_ids(df).collect()}
     assert got_ids == want_ids
 
 
-def test_idle_gap_sessions_match_brute_force(spark):
+def test_idle_gap_sessions_match_brute_force(spark, partitions):
     rows = _log(5)
     df = spark.createDataFrame(rows, SCHEMA)
     by_player: dict = {}
@@ -89,5 +100,5 @@ def test_idle_gap_sessions_match_brute_force(spark):
             want.add((player, n, sess[0][2], sess[-1][2], len(sess), round(minutes, 6), sess[0][3] == "Login"))
     got = {(r["player_id"], r["session_no"], r["session_start"], r["session_end"], r["events"],
             round(r["duration_minutes"], 6), r["opened_by_login"])
-           for r in S.sessions_by_idle_gap(df, gap_minutes=30, bucket_seconds=1800).collect()}
+           for r in S.sessions_by_idle_gap(df, gap_minutes=30).collect()}
     assert got == want
