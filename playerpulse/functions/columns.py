@@ -151,6 +151,13 @@ def total_revenue(revenue: Column, long_revenue: Column) -> Column:
     return revenue.cast("double") + long_revenue
 
 
+def integer_after(details: Column, marker: str) -> Column:
+    """The ASCII integer right after the first ``marker``, white space skipped; null if absent or over 18 digits."""
+    rest = F.substr(details, F.instr(details, marker) + F.lit(len(marker)))
+    digits = F.regexp_extract(rest, r"(?U)^\s*([0-9]+)", 1)
+    return F.when((F.instr(details, marker) > 0) & F.length(digits).between(1, 18), digits).try_cast("long")
+
+
 def format_event_details(
     event_type: Column, level: Column, score: Column, amount: Column, action: Column
 ) -> Column:

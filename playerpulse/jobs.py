@@ -313,6 +313,21 @@ def retention_by_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.retention_by_first_day(_cleaned(spark, data_dir))
 
 
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players per day, week and month up to each date, and stickiness."""
+    return P.rolling_active_users(_cleaned(spark, data_dir))
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per first-seen cohort by days since, purchases sent again counted once."""
+    return P.cohort_revenue(clean_events_id_dedup(spark, data_dir))
+
+
+def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per game level, how many players completed it and how many stopped there."""
+    return P.level_progression(clean_events_id_dedup(spark, data_dir))
+
+
 def sessions_by_idle_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split at 30-minute idle gaps over id-deduplicated events."""
     return S.sessions_by_idle_gap(clean_events_id_dedup(spark, data_dir), gap_minutes=30)

@@ -9,13 +9,15 @@ aggregates partially.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from playerpulse.functions.columns import revenue_sums, total_revenue
+from playerpulse.functions.columns import integer_after, revenue_sums, total_revenue
 from playerpulse.operators.metrics import PURCHASE
 
+LEVEL_COMPLETE = "LevelComplete"
+
 
 def hourly_event_counts(events: DataFrame) -> DataFrame:
     """Events and distinct players per date, hour and event type."""
@@ -111,3 +113,81 @@ def retention_by_first_day(events: DataFrame) -> DataFrame:
             F.count(F.when(offset == 7, 1)).alias("day7"),
         )
     )
+
+
+def rolling_active_users(events: DataFrame) -> DataFrame:
+    """Distinct players per active date, over 7 and over 30 days up to it, and the daily share of the latter.
+
+    A player's active day counts in a span until the player's next active day
+    takes over or the span has passed.  So each player-day adds one at its date
+    and takes one away where it stops counting; running sums over the calendar
+    give the distinct players without repeating a player-day for every span.
+    """
+    days = events.select("player_id", "event_date").distinct()
+    following = F.lead("event_date").over(Window.partitionBy("player_id").orderBy("event_date"))
+
+    def change(date: Column, dau: int, wau: int, mau: int) -> Column:
+        return F.struct(date.alias("date"), F.lit(dau).alias("dau"), F.lit(wau).alias("wau"), F.lit(mau).alias("mau"))
+
+    day = F.col("event_date")
+    changes = days.withColumn("following", following).select(F.inline(F.array(
+        change(day, 1, 1, 1),
+        change(F.least("following", F.date_add(day, 7)), 0, -1, 0),
+        change(F.least("following", F.date_add(day, 30)), 0, 0, -1),
+    )))
+    daily = changes.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("dau", "wau", "mau")])
+    so_far = Window.orderBy("date")
+    return (
+        daily.select("date", "dau", F.sum("wau").over(so_far).alias("wau"), F.sum("mau").over(so_far).alias("mau"))
+        .where(F.col("dau") > 0).withColumn("stickiness", F.col("dau") / F.col("mau"))
+    )
+
+
+def cohort_revenue(events: DataFrame) -> DataFrame:
+    """Revenue of each first-seen cohort by days since, and how it adds up per player.
+
+    Days on which a cohort buys nothing have no row.  Events reduce to one row
+    per player and day first; all windows run over calendar-bounded groups.
+    """
+    is_purchase = F.col("event_type") == PURCHASE
+    days = events.groupBy("player_id", "event_date").agg(
+        *revenue_sums(F.col("event_details"), is_purchase), F.count(F.when(is_purchase, 1)).alias("purchases"))
+    first = F.min("event_date").over(Window.partitionBy("player_id"))
+    by_day = (
+        days.withColumn("first_date", first)
+        .groupBy("first_date", F.date_diff("event_date", "first_date").alias("day_no"))
+        .agg(F.count("*").alias("active"), F.sum("purchases").alias("purchases"),
+             F.sum("revenue").alias("exact"), F.sum("long_revenue").alias("long"))
+    )
+    cohort = Window.partitionBy("first_date")
+    so_far = cohort.orderBy("day_no")
+    return (
+        by_day.select(
+            "first_date", "day_no", "purchases",
+            F.sum(F.when(F.col("day_no") == 0, F.col("active"))).over(cohort).alias("players"),
+            total_revenue(F.col("exact"), F.col("long")).alias("revenue"),
+            total_revenue(F.sum("exact").over(so_far), F.sum("long").over(so_far)).alias("cumulative_revenue"),
+        )
+        .where(F.col("purchases") > 0)
+        .select("first_date", "day_no", "players", "revenue", "cumulative_revenue",
+                (F.col("cumulative_revenue") / F.col("players")).alias("revenue_per_player"))
+    )
+
+
+def level_progression(events: DataFrame) -> DataFrame:
+    """Per game level: players, completions, players who got no further, best and mean score."""
+    levels = (
+        events.where(F.col("event_type") == LEVEL_COMPLETE)
+        .select("player_id", integer_after(F.col("event_details"), "Level:").alias("level"),
+                integer_after(F.col("event_details"), "Score:").alias("score"))
+        .where(F.col("level").isNotNull())
+        .groupBy("player_id", "level")
+        .agg(F.count("*").alias("completions"), F.max("score").alias("best"), F.count("score").alias("scored"),
+             F.sum(F.col("score").cast("decimal(18,0)")).alias("total"))
+    )
+    highest = F.max("level").over(Window.partitionBy("player_id"))
+    return levels.withColumn("highest", highest).groupBy("level").agg(
+        F.count("*").alias("players"), F.sum("completions").alias("completions"),
+        F.count(F.when(F.col("level") == F.col("highest"), 1)).alias("stopped"), F.max("best").alias("best_score"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("scored")).alias("mean_score"),
+    )

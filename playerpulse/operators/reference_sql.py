@@ -433,3 +433,39 @@ c AS (SELECT *, CASE WHEN rn > 1 THEN 'duplicate'
     WHEN device_type IS NULL OR {stripped('device_type')} NOT IN ({DEVICES_SQL}) THEN 'device_type'
     WHEN {parsed_time('event_timestamp')} IS NULL THEN 'timestamp' END AS reason FROM r)
 SELECT {', '.join(RAW_COLUMNS)}, source_file, reason FROM c WHERE reason IS NOT NULL"""
+
+ROLLING_ACTIVE_USERS_SQL = f"""WITH {_clean_ctes()},
+a AS (SELECT DISTINCT player_id, event_date FROM cleaned),
+d AS (SELECT DISTINCT event_date AS date FROM cleaned),
+n AS (SELECT d.date, count(DISTINCT player_id) FILTER (WHERE event_date = d.date) AS dau,
+    count(DISTINCT player_id) FILTER (WHERE event_date >= d.date - 6) AS wau, count(DISTINCT player_id) AS mau
+    FROM d JOIN a ON a.event_date BETWEEN d.date - 29 AND d.date GROUP BY d.date)
+SELECT *, dau / mau AS stickiness FROM n"""
+
+COHORT_REVENUE_SQL = f"""WITH {_clean_ctes()},
+{_ID_DEDUP_BODY},
+f AS (SELECT player_id, min(event_date) AS first_date FROM deduped GROUP BY player_id),
+c AS (SELECT first_date, count(*) AS players FROM f GROUP BY first_date),
+r AS (SELECT first_date, CAST(event_date - first_date AS INTEGER) AS day_no,
+    CAST(sum({amount_decimal('event_details')}) AS DOUBLE) AS revenue
+    FROM deduped JOIN f USING (player_id) WHERE event_type = 'InAppPurchase' GROUP BY ALL),
+s AS (SELECT first_date, day_no, players, revenue,
+    sum(revenue) OVER (PARTITION BY first_date ORDER BY day_no) AS cumulative_revenue FROM r JOIN c USING (first_date))
+SELECT *, cumulative_revenue / players AS revenue_per_player FROM s"""
+
+
+def _integer_after(marker: str) -> str:
+    rest = f"substr(event_details, strpos(event_details, '{marker}') + {len(marker)})"
+    space = _AMOUNT_RE[len("Amount:"):_AMOUNT_RE.index("*") + 1]
+    found = f"regexp_extract({rest}, '^{space}([0-9]{{1,18}})([^0-9]|$)', 1)"
+    return f"CASE WHEN strpos(event_details, '{marker}') > 0 THEN try_cast(nullif({found}, '') AS BIGINT) END"
+
+
+LEVEL_PROGRESSION_SQL = f"""WITH {_clean_ctes()},
+{_ID_DEDUP_BODY},
+l AS (SELECT player_id, {_integer_after('Level:')} AS level, {_integer_after('Score:')} AS score
+    FROM deduped WHERE event_type = 'LevelComplete'),
+h AS (SELECT player_id, max(level) AS highest FROM l GROUP BY player_id)
+SELECT level, count(DISTINCT player_id) AS players, count(*) AS completions,
+count(DISTINCT player_id) FILTER (WHERE level = highest) AS stopped, max(score) AS best_score, avg(score) AS mean_score
+FROM l JOIN h USING (player_id) WHERE level IS NOT NULL GROUP BY level"""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from playerpulse import jobs
+from playerpulse.operators import players
 from playerpulse.operators import reference_sql as R
 
 PAIRS = [
@@ -65,6 +69,9 @@ PAIRS = [
     (jobs.delivery_reconciliation, R.DELIVERY_RECONCILIATION_SQL),
     (jobs.late_arrival_profile, R.LATE_ARRIVAL_PROFILE_SQL),
     (jobs.rejected_rows_by_reason, R.REJECTED_ROWS_BY_REASON_SQL),
+    (jobs.rolling_active_users, R.ROLLING_ACTIVE_USERS_SQL),
+    (jobs.cohort_revenue, R.COHORT_REVENUE_SQL),
+    (jobs.level_progression, R.LEVEL_PROGRESSION_SQL),
 ]
 
 
@@ -73,6 +80,23 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
+def test_player_reports_by_hand(spark):
+    """Made-up events whose results are written out here."""
+    day = lambda n: dt.date(2023, 1, n)
+    rows = [("P1", day(1), "Login", None), ("P1", day(1), "InAppPurchase", "Amount:$2.50"), ("P1", day(9), "InAppPurchase", "Amount:$1"),
+            ("P2", day(1), "LevelComplete", "Level:1,Score:10"), ("P2", day(3), "LevelComplete", "Level: 02,Score:x"),
+            ("P3", day(9), "LevelComplete", "Level:1,Score:30")]
+    events = spark.createDataFrame(rows, "player_id string, event_date date, event_type string, event_details string")
+    result = lambda df: sorted(map(tuple, df.collect()))
+    assert result(players.rolling_active_users(events)) == [
+        (day(1), 2, 2, 2, 1.0), (day(3), 1, 2, 2, 0.5), (day(9), 2, 3, 3, 2 / 3)]
+    assert result(players.cohort_revenue(events)) == [(day(1), 0, 2, 2.5, 2.5, 1.25), (day(1), 8, 2, 1.0, 3.5, 1.75)]
+    assert result(players.level_progression(events)) == [(1, 2, 2, 1, 30, 20.0), (2, 1, 1, 1, None, None)]
+    assert result(players.retention_by_first_day(events)) == [(day(1), 2, 0, 0), (day(9), 1, 0, 0)]
+    assert result(players.daily_revenue_by_location(events.withColumn("location", F.lit("x")))) == [
+        (day(1), "x", 2.5, 1), (day(9), "x", 1.0, 1)]
+
+
 @pytest.mark.parametrize("job, sql", PAIRS[:12], ids=[job.__name__ for job, _ in PAIRS[:12]])
 def test_cleaning_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root.rstrip('/')}/odd"
