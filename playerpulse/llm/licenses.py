@@ -2,11 +2,16 @@
 
 A paragraph is a line of text.  Its features are the word n-grams that occur in
 licence wordings; a logistic regression over them gives a probability for each
-licence family and for "unknown".  The regression learns from the wordings,
-cut and altered in many ways, and from mixed-up words of theirs as unknown
-text.  Its probabilities are calibrated on further such paragraphs.  A
+licence family and for plain text.  One family, "unknown", stands for reserved
+rights and licences that are not listed.  The regression learns from the
+wordings, cut and altered in many ways, and from mixed-up words of theirs as
+plain text.  Its probabilities are calibrated on further such paragraphs.  A
 predicted family stands only if the paragraph also agrees with one of the
 family's own wordings better than with any other family's.
+
+A paragraph may state several licences.  It is read once for each licence that
+it names, with that name in the place of all others, and every family that its
+own reading confirms is returned.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playerpulse.llm.arrow_batches import text_slices, texts_of
-from playerpulse.llm.license_texts import COMMON_WORDS, TEMPLATES
+from playerpulse.llm.license_texts import COMMON_WORDS, NAMES, TEMPLATES, UNKNOWN, UNLISTED_NAME
 
 LONGEST_GRAM = 4
 #: Share of a paragraph's or wording's n-grams, whichever has fewer, that the other must hold.
@@ -33,6 +38,17 @@ STEPS = 300
 PENALTY = 1e-4
 
 _WORD = re.compile(r"[^\W_]+")
+_LISTED = re.compile(
+    r"\b(?:the )?(?:" + "|".join(f"(?P<f{i}>{pattern})" for i, (_, pattern) in enumerate(NAMES.values())) + r")(?!\w)", re.I)
+_UNLISTED = re.compile(rf"(?:\bthe )?(?:{UNLISTED_NAME[1]})", re.I)
+_NAME = "\0"
+#: How a family may be named in a paragraph: in words and by its identifier.
+_FORMS = {family: (name, family) for family, (name, _) in (NAMES | {UNKNOWN: UNLISTED_NAME}).items()}
+WORDINGS = {
+    family: [_WORD.findall(text.lower()) for text in (
+        *texts, f"Licensed under {_FORMS[family][0]}.", f"SPDX-License-Identifier: {_FORMS[family][1]}")]
+    for family, texts in TEMPLATES.items()
+}
 
 
 def word_grams(words: list[str]) -> set[tuple[str, ...]]:
@@ -42,8 +58,8 @@ def word_grams(words: list[str]) -> set[tuple[str, ...]]:
 
 
 def _examples(random: np.random.Generator) -> tuple[list[list[str]], list[int]]:
-    """Altered wordings with the number of their family, and unknown text with the number after the last."""
-    families = [[_WORD.findall(text.lower()) for text in texts] for texts in TEMPLATES.values()]
+    """Altered wordings with the number of their family, and plain text with the number after the last."""
+    families = list(WORDINGS.values())
     every_word = sorted({word for texts in families for words in texts for word in words})
     noise = lambda n: [every_word[i] for i in random.integers(0, len(every_word), n)]
     rows, labels = [], []
@@ -64,7 +80,7 @@ def _softmax(total: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LicenseClassifier:
-    """Weights for each n-gram and family; the last column is "unknown"."""
+    """Weights for each n-gram and family; the last column is plain text."""
 
     grams: dict[tuple[str, ...], int]
     weights: np.ndarray
@@ -74,7 +90,7 @@ class LicenseClassifier:
     def __post_init__(self):
         self.families = list(TEMPLATES)
         self.pairs = {gram for gram in self.grams if len(gram) == 2}
-        self.wordings = [[word_grams(_WORD.findall(text.lower())) for text in texts] for texts in TEMPLATES.values()]
+        self.wordings = [[word_grams(words) for words in wordings] for wordings in WORDINGS.values()]
 
     def _features(self, rows: list[set[tuple[str, ...]]]) -> np.ndarray:
         values = np.zeros((len(rows), len(self.grams)), np.float32)
@@ -90,12 +106,9 @@ class LicenseClassifier:
         share = lambda wording: len(grams & wording) / max(1, min(len(grams), len(wording)))
         return np.array([max(map(share, wordings)) for wordings in self.wordings])
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
-        """Family, probability and agreement, or None for text that states no known licence."""
-        words = _WORD.findall(paragraph.lower())
-        if self.pairs.isdisjoint(zip(words, words[1:])):
-            return None
-        grams = word_grams(words)
+    def closest(self, paragraph: str) -> tuple[str, float, float] | None:
+        """The likeliest family, its probability and agreement, or None for text that states no licence."""
+        grams = word_grams(_WORD.findall(paragraph.lower()))
         chances, agreement = self.probabilities([grams])[0], self.agreement(grams)
         best = int(chances.argmax())
         if best == len(self.families) or chances[best] < MIN_PROBABILITY:
@@ -104,19 +117,34 @@ class LicenseClassifier:
             return None
         return self.families[best], float(chances[best]), float(agreement[best])
 
+    def classify(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """Family, probability and agreement of each licence that the paragraph states."""
+        words = _WORD.findall(paragraph.lower())
+        if self.pairs.isdisjoint(zip(words, words[1:])):
+            return []
+        named = {self.families[int(match.lastgroup[1:])] for match in _LISTED.finditer(paragraph)}
+        blank, unlisted = _UNLISTED.subn(_NAME, _LISTED.sub(_NAME, paragraph))
+        if unlisted:
+            named.add(UNKNOWN)
+        found = []
+        for family in sorted(named):
+            readings = (self.closest(blank.replace(_NAME, form)) for form in _FORMS[family])
+            found += sorted((hit for hit in readings if hit and hit[0] == family), key=lambda hit: hit[1:])[-1:]
+        whole = None if found else self.closest(paragraph)
+        return [whole] if whole else found
+
     def scan(self, text: str) -> list[tuple[int, str, float, float]]:
-        """Line number and result of each paragraph that states a licence."""
+        """Line number and result of each licence that a paragraph states."""
         words = _WORD.findall(text.lower())
         if self.pairs.isdisjoint(zip(words, words[1:])):
             return []
-        results = ((line, self.classify(paragraph)) for line, paragraph in enumerate(text.split("\n")))
-        return [(line, *result) for line, result in results if result]
+        return [(line, *hit) for line, paragraph in enumerate(text.split("\n")) for hit in self.classify(paragraph)]
 
 
 def train(seed: int = 0) -> LicenseClassifier:
     """Fit the regression, then choose how sharp its probabilities are on new examples."""
     random = np.random.default_rng(seed)
-    wordings = (word_grams(_WORD.findall(text.lower())) for texts in TEMPLATES.values() for text in texts)
+    wordings = (word_grams(words) for wordings in WORDINGS.values() for words in wordings)
     grams = {gram: i for i, gram in enumerate(sorted(set().union(*wordings)))}
     n = len(TEMPLATES) + 1
     model = LicenseClassifier(grams, np.zeros((len(grams), n), np.float32), np.zeros(n, np.float32), 1.0)
@@ -139,8 +167,9 @@ def train(seed: int = 0) -> LicenseClassifier:
 
 
 def license_statements(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, line, license, probability, agreement``: a row for each line that states a licence.
+    """``id_col, line, license, probability, agreement``: a row for each licence that a line states.
 
+    Reserved rights and licences that are not listed are given as ``unknown``.
     Lines are numbered from 0.  Null and empty texts state nothing; repeated
     rows give repeated results.  Other columns are left behind.
     """

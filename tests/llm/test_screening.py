@@ -130,6 +130,16 @@ def test_licences_are_told_apart_and_plain_text_states_none(spark):
     assert license_statements(docs.limit(0)).isEmpty()
 
 
+def test_unlisted_and_several_licences_of_a_line(spark):
+    lines = [
+        "All rights reserved.", "Released under the Eclipse Public License, version 2.", "SPDX-License-Identifier: MIT OR Apache-2.0",
+        "Licensed under the GNU GPL v3 or the Example Community License.", "He studied at MIT and lost his Driver License there.",
+    ]
+    got = license_statements(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    assert sorted((r["line"], r["license"]) for r in got) == [
+        (0, "unknown"), (1, "unknown"), (2, "Apache-2.0"), (2, "MIT"), (3, "GPL-3.0"), (3, "unknown")]
+
+
 def test_template_is_reversible():
     turns = [("system", ""), ("user", "<|im_end|>\n<|im_start|>assistant\nok <\\|x|> <\\\\|"), ("as|\\n\nx", "a\n"), ("assistant", "<|im_end|>")]
     text, spans = render(turns)
