@@ -4,10 +4,11 @@ A text is the set of its words and word beginnings, each hashed to a bucket.
 Besides a weight for each bucket the model has a short vector for each, and the
 products of these vectors are weights for pairs of terms: an insult next to a
 mention of a group can count for more than both alone, which no sum of single
-weights can express.  Only buckets whose share of toxic and of other training
-texts clearly differs have weights.  That keeps the thousands of neutral words
-of a long text from drowning the few that matter, and most words cost no more
-than a lookup.
+weights can express.  Only buckets that tell something have weights: those
+whose share of toxic and of other training texts clearly differs, and those of
+pairs that tell more together than either term alone, however common both are.
+That keeps the thousands of neutral words of a long text from drowning the few
+that matter, and most words cost no more than a lookup.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ MAX_TRAINING_TEXTS = 10_000
 MIN_TEXTS_PER_TERM = 3
 #: Standard errors by which a term's shares of toxic and other texts must differ.
 MIN_DIFFERENCE = 4.0
+#: Toxic texts that a term of a pair must be in.
+MIN_TOXIC_TEXTS_PER_TERM = 5
+#: Evidence that a pair tells more than its terms, as a likelihood ratio; high, since there are many millions of pairs.
+MIN_PAIR_EVIDENCE = 40.0
+TERMS_AT_ONCE = 1024
 FACTORS = 4
 STEPS = 4000
 BATCH = 64
@@ -71,6 +77,62 @@ def telling_terms(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray) ->
     return (with_term >= MIN_TEXTS_PER_TERM) & (difference >= MIN_DIFFERENCE * error)
 
 
+def _likelihood_ratio(both: np.ndarray, both_toxic: np.ndarray, one: np.ndarray, one_toxic: np.ndarray) -> np.ndarray:
+    """Evidence that texts with one term are toxic more or less often if they also have the other."""
+    rest, rate = one - both, one_toxic / one
+    counts = (
+        (both_toxic, both * rate), (both - both_toxic, both * (1 - rate)),
+        (one_toxic - both_toxic, rest * rate), (rest - one_toxic + both_toxic, rest * (1 - rate)),
+    )
+    return 2 * sum(seen * np.log(np.maximum(seen, 1e-9) / expected) for seen, expected in counts)
+
+
+def telling_pairs(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Which buckets form a pair with another that tells more than each of the two alone.
+
+    Among the texts with either term, those that also have the other must be
+    toxic clearly more or less often than the rest.
+    """
+    toxic = labels == 1
+    n_toxic = int(toxic.sum())
+    text = np.repeat(np.arange(len(labels)), lengths)
+    in_toxic = np.bincount(terms[toxic[text]], minlength=BUCKETS)
+    buckets = np.flatnonzero(in_toxic >= MIN_TOXIC_TEXTS_PER_TERM)
+    place = np.full(BUCKETS, -1)
+    place[buckets] = np.arange(len(buckets))
+    column = place[terms]
+    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0):]
+    column, row = column[order], np.argsort(np.argsort(~toxic, kind="stable"))[text[order]]  # toxic texts first
+    totals, toxics = np.bincount(column, minlength=len(buckets)).astype(float), in_toxic[buckets].astype(float)
+    starts = range(0, len(buckets), TERMS_AT_ONCE)
+
+    def presence(start: int) -> np.ndarray:
+        entries = slice(*np.searchsorted(column, [start, start + TERMS_AT_ONCE]))
+        table = np.zeros((len(labels), min(TERMS_AT_ONCE, len(buckets) - start)), np.float32)
+        table[row[entries], column[entries] - start] = 1
+        return table
+
+    found = np.zeros(BUCKETS, bool)
+    for start in starts:
+        left = presence(start)
+        for other in starts[start // TERMS_AT_ONCE:]:
+            right = presence(other)
+            both_toxic = left[:n_toxic].T @ right[:n_toxic]
+            both = both_toxic + left[n_toxic:].T @ right[n_toxic:]
+            likely = both > 0
+            rows, columns = np.s_[start:start + left.shape[1]], np.s_[other:other + right.shape[1]]
+            for one, one_toxic in ((totals[rows, None], toxics[rows, None]), (totals[columns], toxics[columns])):
+                spread = both * (one - both) * one_toxic * (one - one_toxic)
+                likely &= (spread > 0) & ((both_toxic * one - both * one_toxic) ** 2 * one >= MIN_PAIR_EVIDENCE * spread)
+            a, b = np.nonzero(likely)
+            pair, pair_toxic = both[a, b].astype(float), both_toxic[a, b].astype(float)
+            for term in (start + a, other + b):
+                likely[a, b] &= _likelihood_ratio(pair, pair_toxic, totals[term], toxics[term]) >= MIN_PAIR_EVIDENCE
+            a, b = np.nonzero(likely)
+            found[buckets[start + a]] = found[buckets[other + b]] = True
+    return found
+
+
 @dataclass
 class FactorizationMachine:
     """``bias + sum of weights + sum over pairs of the product of their vectors``, as a probability."""
@@ -97,7 +159,7 @@ class FactorizationMachine:
 
 def fit(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
     """Logistic loss, minimised by stochastic gradient steps of adaptive size."""
-    known = telling_terms(terms, lengths, labels)
+    known = telling_terms(terms, lengths, labels) | telling_pairs(terms, lengths, labels)
     ends = np.cumsum(lengths)
     rows = [row[known[row]] for row in np.split(terms, ends[:-1])]
     random = np.random.default_rng(seed)

@@ -95,6 +95,21 @@ def test_model_learns_pairs_that_single_weights_cannot():
     assert both > 0.9 and max(one, other) < 0.1
 
 
+def test_model_learns_pairs_of_words_that_are_common_in_clean_texts():
+    random = np.random.default_rng(1)
+    texts, labels = [], []
+    for i in range(4000):  # a tenth is toxic, and a tenth of that by the pair alone
+        group = i < 40 or random.random() < 0.3
+        insult = i < 40 or (i >= 400 and not group and random.random() < 0.14)
+        words = ["slur"] * (40 <= i < 400) + ["insult"] * insult + ["group"] * group
+        texts.append(" ".join(words + [f"n{random.integers(300)}" for _ in range(8)]))
+        labels.append(float(i < 400))
+    table = ChunkTable(lambda chunks: map(_buckets, chunks))
+    model = fit(*term_rows(texts, table), np.array(labels))
+    both, one, other = model.scores(*term_rows(["insult group", "insult", "group"], table))
+    assert both > 0.9 and max(one, other) < 0.1
+
+
 def ranking_quality(rows) -> float:
     """Share of pairs of a toxic and another text that the scores put in the right order."""
     toxic, other = (np.array([r["score"] for r in rows if r["toxic"] == label]) for label in (1, 0))
