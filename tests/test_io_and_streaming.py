@@ -207,3 +207,19 @@ def test_incremental_cleaning_equals_batch_across_restart(spark, scratch):
     assert streamed == batch
     log = S.progress_log(spark, q).collect()
     assert all(r["rows_kept"] <= r["rows_read"] for r in log)
+
+
+def test_progress_log_has_more_pieces_than_spark_keeps(spark, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    for i in range(12):
+        _write(inbox, f"{i}.csv", HEADER + f"E{i},P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 4)
+    try:
+        q = S.clean_incremental(spark, inbox, out, ckpt, max_files_per_trigger=1)
+        q.awaitTermination()
+    finally:
+        spark.conf.unset(kept)
+    assert len(q.recentProgress) <= 4
+    rows = [tuple(r) for r in S.progress_log(spark, q).collect() if r["rows_read"]]
+    assert sorted(rows) == [(i, 1, 1) for i in range(12)]
