@@ -6,6 +6,9 @@ lie on diagonals (document position less passage position) at most e apart.
 So the shared q-grams are counted in bands of diagonals that overlap by e, and
 only bands that reach that count are aligned, within the band.  No passage
 inside the edit budget can be missed.
+
+Short passages, which a few edits would turn into something else, must occur
+exactly and as whole words.
 """
 
 from __future__ import annotations
@@ -24,14 +27,16 @@ from playerpulse.llm.arrow_batches import text_slices, texts_of
 Q = 12
 #: Edits allowed for each character of a passage.
 EDIT_RATE = 0.05
-#: Shorter passages, in letters, digits and single spaces, occur by chance and are no evidence.
-MIN_CHARACTERS = 50
+#: Shorter passages, in letters, digits and single spaces, must occur without edits.
+MIN_CHARACTERS_FOR_EDITS = 50
 WINDOW = 1 << 20
 PASSAGE_BLOCK_BYTES = 8 << 20
 
 _SPACE = ord(" ")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 22
+#: Thai to Burmese, Khmer, kana, and Chinese characters: scripts that put no spaces between words.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 
 def _letter_table() -> np.ndarray:
@@ -156,6 +161,57 @@ class Passages:
         return found
 
 
+def word_bounds(codes: np.ndarray) -> np.ndarray:
+    """Whether a word may start or end before each character and at the end."""
+    free = codes == _SPACE
+    for first, last in _UNSPACED:
+        free |= (codes >= first) & (codes <= last)
+    bounds = np.ones(len(codes) + 1, bool)
+    bounds[1:-1] = free[1:] | free[:-1]
+    return bounds
+
+
+class ShortPassages:
+    """Passages that are searched as they are, by a hash of their whole length."""
+
+    def __init__(self, ids: list, codes: list[np.ndarray]):
+        self.ids, self.codes = ids, codes
+        self.by_length: dict[int, dict[int, list[int]]] = {}
+        for passage, item in enumerate(codes):
+            value = int(self._hashes(np.zeros(1, np.int64), len(item), *self._sums(item))[0])
+            self.by_length.setdefault(len(item), {}).setdefault(value, []).append(passage)
+        self.wanted = {length: np.array(sorted(values), np.uint64) for length, values in self.by_length.items()}
+
+    @staticmethod
+    def _sums(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the characters times rising powers of the base, and the inverse powers."""
+        powers = lambda base: np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), base, np.uint64)]), dtype=np.uint64)
+        terms = codes.astype(np.uint64) * powers(_BASE)[:-1]
+        return np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)]), powers(pow(int(_BASE), -1, 1 << 64))
+
+    @staticmethod
+    def _hashes(starts: np.ndarray, length: int, sums: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+        return (sums[starts + length] - sums[starts]) * inverse[starts]
+
+    def find(self, text: str) -> dict[int, tuple[int, int, int]]:
+        """No edits, start and end in ``text`` of the first occurrence of each passage found."""
+        found: dict[int, tuple[int, int, int]] = {}
+        codes, places = letters(text)
+        bounds, sums = word_bounds(codes), self._sums(codes)
+        starts = np.flatnonzero(bounds[:-1])
+        for length, passages in self.by_length.items():
+            at = starts[: np.searchsorted(starts, len(codes) - length, "right")]
+            at = at[bounds[at + length]]
+            hashes = self._hashes(at, length, *sums)
+            hit = np.isin(hashes, self.wanted[length])
+            values, first = np.unique(hashes[hit], return_index=True)
+            for value, low in zip(values.tolist(), at[hit][first].tolist()):
+                for passage in passages[value]:
+                    if np.array_equal(codes[low:low + length], self.codes[passage]):
+                        found[passage] = (0, int(places[low]), int(places[low + length - 1]) + 1)
+        return found
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text",
@@ -163,9 +219,10 @@ def benchmark_matches(
     """``id_col, item_col, edits, start_char, end_char``: the benchmark items that each document holds.
 
     An item counts as held if its whole text occurs, apart from case and
-    punctuation, with at most one edit for every 20 characters.  The best
-    occurrence in the document is given.  Null, empty and very short items
-    match nothing, null documents hold nothing.  A repeated row gives repeated
+    punctuation, with at most one edit for every 20 characters.  Items of fewer
+    than ``MIN_CHARACTERS_FOR_EDITS`` must occur unedited and as whole words.
+    The best occurrence in the document is given.  Null items and those without
+    letters or digits match nothing, null documents hold nothing.  A repeated row gives repeated
     results.  Items are broadcast in blocks of at most ``PASSAGE_BLOCK_BYTES``,
     each of which is held against all documents.
     """
@@ -178,11 +235,16 @@ def benchmark_matches(
     def search(block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = block.value
-            passages = Passages([item for item, _ in items], [letters(text)[0] for _, text in items])
+            coded = [(item, letters(text)[0]) for item, text in items]
+            long = [row for row in coded if len(row[1]) >= MIN_CHARACTERS_FOR_EDITS]
+            short = [(item, codes[:-1] if codes[-1] == _SPACE else codes) for item, codes in coded if len(codes) < MIN_CHARACTERS_FOR_EDITS]
+            indexes = [kind([item for item, _ in rows], [codes for _, codes in rows])
+                       for kind, rows in ((Passages, long), (ShortPassages, short)) if rows]
             for batch in text_slices(batches, "text"):
                 rows = [
                     (row, passages.ids[passage], *match)
                     for row, text in enumerate(texts_of(batch, "text"))
+                    for passages in indexes
                     for passage, match in passages.find(text).items()
                 ]
                 if rows:
@@ -200,10 +262,10 @@ def benchmark_matches(
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple]]:
-    """Items with enough text, in blocks of bounded size."""
+    """Items with letters or digits, in blocks of bounded size."""
     block, size = [], 0
     for item, text in benchmark.toLocalIterator():
-        if text is not None and len(letters(text)[0]) >= MIN_CHARACTERS:
+        if text is not None and len(letters(text)[0]):
             if block and size + len(text) * 4 > PASSAGE_BLOCK_BYTES:
                 yield block
                 block, size = [], 0

@@ -75,6 +75,16 @@ def test_passage_deep_in_a_very_long_text_and_its_place(spark):
     assert text[row[0]["start_char"]:row[0]["end_char"]].strip(" .") == item.strip(" .")
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    items = [(1, "Who was Ada?"), (2, "日本の首都はどこ"), (3, "7 x 8"), (4, "What is the longest river of Africa?"), (5, "?!"), (6, "who was ada")]
+    texts = ["So: who was ADA, then?", "Who was Adam?", "問題、日本の首都はどこですか", "17 x 8", "It is 7 x 8.", "what is the longest river of africa", "", None, "?!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    places = {(r["doc_id"], r["item_id"]): texts[r["doc_id"]][r["start_char"]:r["end_char"]] for r in got}
+    assert places == {(0, 1): "who was ADA", (0, 6): "who was ADA", (2, 2): "日本の首都はどこ", (4, 3): "7 x 8", (5, 4): texts[5]}
+    assert {r["edits"] for r in got} == {0}
+
+
 def test_no_items_or_no_documents_give_no_matches(spark):
     items, docs = (spark.createDataFrame([], f"{name} long, text string") for name in ("item_id", "doc_id"))
     some = spark.createDataFrame(ITEMS, "item_id long, text string")
