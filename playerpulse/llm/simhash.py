@@ -1,13 +1,11 @@
-"""Near-duplicate groups by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate groups by SimHash fingerprints and their one-bit neighbours.
 
 A fingerprint has the bits that more than half of a text's shingle hashes have.
 Two fingerprints that differ in at most two bits both lie within one bit of a
-common value.  So each distinct fingerprint enumerates, segment by segment, the
-values that differ from it in at most one bit of that segment, and looks them
-up in a table with those of all others.  The table is keyed by the segment's
-value together with the other segments: a key then holds at most 65 different
-fingerprints, even within a group of thousands of near copies.  Matches are
-verified by their complete distance and joined to connected components.
+common value.  So each distinct fingerprint is entered in a table under itself
+and the 64 values that differ from it in one bit.  A key then holds at most 65
+different fingerprints, even within a group of thousands of near copies.
+Matches are verified by their distance and joined to connected components.
 """
 
 from __future__ import annotations
@@ -28,8 +26,6 @@ from playerpulse.llm.components import connected_components
 from playerpulse.llm.shared_storage import saved
 
 HASH_SEED = 42
-SEGMENTS = 4
-SEGMENT_BITS = 64 // SEGMENTS
 #: Two balls of radius one meet exactly where fingerprints differ in two bits or fewer.
 MAX_DISTANCE = 2
 
@@ -73,39 +69,43 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(compute, schema)
 
 
-def near_fingerprints(distinct: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all fingerprints within ``MAX_DISTANCE`` bits of each other.
+def near_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Links ``a, b`` that connect all fingerprints within ``max_distance`` bits of each other, 0 to ``MAX_DISTANCE``.
 
     Within a key's matches each fingerprint is linked to the smallest one.
-    All matches of a key are near each other, so these links connect the same
-    fingerprints as all pairs would.
+    All matches of a key are within two bits of each other, so these links
+    connect the same fingerprints as all pairs would.  For smaller distances
+    they are linked to the one that equals the key, if there is one.
     """
+    if max_distance not in range(MAX_DISTANCE + 1):
+        raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
     ball = [F.lit(0).cast("long")] + [
         F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
-        for segment in range(SEGMENTS)
-        for bit in range(segment * SEGMENT_BITS, (segment + 1) * SEGMENT_BITS)
+        for bit in range(64)
     ]
     table = distinct.select("fingerprint", F.explode(F.array(*ball)).alias("change")).select(
         F.col("fingerprint").alias("b"), F.col("fingerprint").bitwiseXOR(F.col("change")).alias("key")
     )
-    matches = table.withColumn("a", F.min("b").over(Window.partitionBy("key"))).where("a <> b")
-    return matches.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE).select("a", "b").distinct()
+    centre = F.col("b") if max_distance == MAX_DISTANCE else F.when(F.col("b") == F.col("key"), F.col("b"))
+    matches = table.withColumn("a", F.min(centre).over(Window.partitionBy("key"))).where("a <> b")
+    return matches.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).select("a", "b").distinct()
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+    max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """``id_col, fingerprint, component_id`` for each row.
 
     ``fingerprint`` has 16 hexadecimal digits.  ``component_id`` is the smallest
-    id that can be reached over fingerprints that differ in at most two bits,
-    the row's own id included.  Texts without words share fingerprint 0 and
+    id that can be reached over fingerprints that differ in at most
+    ``max_distance`` bits, the row's own id included.  Texts without words share fingerprint 0 and
     link like any other.  Null ids are passed over in finding the smallest id.
     Other columns are left behind.
     """
     found = saved(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
     distinct = saved(found.groupBy("fingerprint").agg(F.min("id").alias("smallest")))
-    roots = saved(connected_components(near_fingerprints(distinct)).withColumnRenamed("node", "fingerprint"))
+    roots = saved(connected_components(near_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint"))
     linked = distinct.join(roots, "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
     of_linked = roots.join(smallest, "root").select("fingerprint", "component_id")

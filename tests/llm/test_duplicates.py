@@ -127,6 +127,15 @@ def test_fingerprints_link_in_chains_and_clusters(spark):
     assert groups(lambda v: roots.get(v, v)) == groups(expected.__getitem__)
 
 
+def test_maximum_distance_is_kept_and_checked(spark):
+    values = spark.createDataFrame([(v,) for v in (0b0, 0b1, 0b11, 0b11000, 0b11110)], "fingerprint long")
+    links = lambda distance: {frozenset(r) for r in near_fingerprints(values, distance).collect()}
+    assert links(0) == set() and links(1) == {frozenset({0, 1}), frozenset({1, 3})}
+    assert frozenset({0b11000, 0b11110}) in links(2)
+    with pytest.raises(ValueError):
+        near_fingerprints(values, 3)
+
+
 def test_long_texts_are_counted_in_parts_without_a_difference():
     text = " ".join(str(i % 977) for i in range(70_000))
     assert fingerprint(text) == brute_fingerprint(text)
