@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm.byte_bpe import encode_texts
+from playerpulse.llm.byte_bpe import decode_ids, encode_texts
 from playerpulse.llm.contamination import benchmark_matches
 from playerpulse.llm.line_dedup import drop_shared_lines
 from playerpulse.llm.shared_storage import new_folder
@@ -48,8 +48,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids`` for each document that is left."""
-    return encode_texts(docs, read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    """``doc_id, ids, decoded_sha256`` for each document that is left; the digest is that of the text decoded from the ids."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks)
+    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -209,6 +209,12 @@ def test_pipeline_keeps_clean_documents_and_encodes_them(spark, sf001):
     assert result.where(F.size("ids") > 0).count() > 0.5 * docs.count()
 
 
+def test_last_stage_decodes_to_the_same_text(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    tokens = corpus_pipeline.tokenize(spark, docs, sf001).select("doc_id", "decoded_sha256")
+    assert sorted(map(tuple, tokens.collect())) == sorted(map(tuple, docs.select("doc_id", F.sha2("text", 256)).collect()))
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES], ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_each_stage_takes_odd_and_empty_tables(spark, data_root, stage):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
