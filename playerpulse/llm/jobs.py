@@ -18,11 +18,14 @@ from playerpulse.llm.contamination import benchmark_matches
 from playerpulse.llm.exact_dedup import exact_duplicates
 from playerpulse.llm.licenses import license_statements
 from playerpulse.llm.line_dedup import drop_shared_lines
+from playerpulse.llm.phrases import collocations
 from playerpulse.llm.shared_storage import new_folder
 from playerpulse.llm.simhash import near_duplicate_groups
+from playerpulse.llm.source_audit import source_divergence
 from playerpulse.llm.token_counts import count_tokens
 from playerpulse.llm.token_files import read_token_files, write_token_files
 from playerpulse.llm.toxicity import learn_toxicity, score_toxicity
+from playerpulse.llm.vector_search import highest_inner_products
 from playerpulse.llm.words import read_ranks
 
 #: One in so many labelled documents is left out of training, by this remainder of its id's checksum.
@@ -113,3 +116,18 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that stand out most in each language."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the terms of each source are from other sources and from its language, and which terms stand out."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products for one in a hundred vectors, against all others."""
+    return highest_inner_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
