@@ -20,10 +20,18 @@ def text_slices(
     others.  Empty batches are left out.
     """
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        bins = np.cumsum(sizes, dtype=np.int64) // slice_bytes
+        yield from _slices(batch, pc.binary_length(batch.column(column)), slice_bytes)
+
+
+def list_slices(batches: Iterable[pa.RecordBatch], position: int, slice_values: int = SLICE_BYTES // 4) -> Iterator[pa.RecordBatch]:
+    """Cut batches by rows so that the lists of one slice have about ``slice_values`` values; a list is never cut."""
+    for batch in batches:
+        yield from _slices(batch, pc.list_value_length(batch.column(position)), slice_values)
+
+
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    if batch.num_rows:
+        bins = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(bins)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)

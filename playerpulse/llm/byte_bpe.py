@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from playerpulse.llm.arrow_batches import list_column, text_slices, texts_of
+from playerpulse.llm.arrow_batches import list_column, list_slices, text_slices, texts_of
 from playerpulse.llm.words import ChunkTable, split_words
 
 #: Byte b is written as the character 256 + b: one printable letter for each byte.
@@ -100,6 +100,10 @@ def encode_texts(
     return texts.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
+def _join(pieces: list[bytes], ids: np.ndarray, at_once: int = 1 << 18) -> bytes:
+    return b"".join([b"".join(map(pieces.__getitem__, ids[n:n + at_once])) for n in range(0, len(ids), at_once)])
+
+
 def decode_ids(encoded: DataFrame, ranks: list[bytes], *, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with the column ``decoded binary``: the bytes that the ids stand for.
 
@@ -112,16 +116,9 @@ def decode_ids(encoded: DataFrame, ranks: list[bytes], *, ids_col: str = "ids")
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         pieces = [as_bytes(processor.id_to_piece(i)) for i in range(processor.get_piece_size() - 1)]
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                texts = [
-                    b"".join(map(pieces.__getitem__, row.values.to_numpy())) if row.is_valid else b""
-                    for row in batch.column(position)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"]
-                )
+        for batch in list_slices(batches, position):
+            texts = [_join(pieces, row.values.to_numpy()) if row.is_valid else b"" for row in batch.column(position)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     schema = T.StructType([*kept.schema.fields, T.StructField("decoded", T.BinaryType())])
     return kept.mapInArrow(decode, schema)

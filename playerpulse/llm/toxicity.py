@@ -5,9 +5,9 @@ Besides a weight for each bucket the model has a short vector for each, and the
 products of these vectors are weights for pairs of terms: an insult next to a
 mention of a group can count for more than both alone, which no sum of single
 weights can express.  Only buckets that tell something have weights: those
-whose share of toxic and of other training texts clearly differs, and those of
-pairs that tell more together than either term alone, however common both are.
-That keeps the thousands of neutral words of a long text from drowning the few
+whose share of toxic and of other training texts clearly differs.  If toxic
+texts are still missed, terms of theirs are added that tell more in pairs than
+either alone, however common both are.  That keeps the thousands of neutral words of a long text from drowning the few
 that matter, and most words cost no more than a lookup.
 """
 
@@ -35,11 +35,12 @@ MAX_TRAINING_TEXTS = 10_000
 MIN_TEXTS_PER_TERM = 3
 #: Standard errors by which a term's shares of toxic and other texts must differ.
 MIN_DIFFERENCE = 4.0
-#: Toxic texts that a term of a pair must be in.
+#: Missed toxic texts that a term of a pair must be in.
 MIN_TOXIC_TEXTS_PER_TERM = 5
-#: Evidence that a pair tells more than its terms, as a likelihood ratio; high, since there are many millions of pairs.
+#: Terms that are tried in pairs, at most: those that missed toxic texts have most clearly more often than others.
+MAX_PAIRED_TERMS = 1000
+#: Evidence that a pair tells more than its terms, as a likelihood ratio; high, since there are many pairs.
 MIN_PAIR_EVIDENCE = 40.0
-TERMS_AT_ONCE = 1024
 FACTORS = 4
 STEPS = 4000
 BATCH = 64
@@ -87,49 +88,39 @@ def _likelihood_ratio(both: np.ndarray, both_toxic: np.ndarray, one: np.ndarray,
     return 2 * sum(seen * np.log(np.maximum(seen, 1e-9) / expected) for seen, expected in counts)
 
 
-def telling_pairs(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Which buckets form a pair with another that tells more than each of the two alone.
+def telling_pairs(terms: np.ndarray, lengths: np.ndarray, missed: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which buckets form a pair with another that tells ``missed`` from ``other`` texts better than each of the two alone.
 
     Among the texts with either term, those that also have the other must be
     toxic clearly more or less often than the rest.
     """
-    toxic = labels == 1
-    n_toxic = int(toxic.sum())
-    text = np.repeat(np.arange(len(labels)), lengths)
-    in_toxic = np.bincount(terms[toxic[text]], minlength=BUCKETS)
-    buckets = np.flatnonzero(in_toxic >= MIN_TOXIC_TEXTS_PER_TERM)
+    found, text = np.zeros(BUCKETS, bool), np.repeat(np.arange(len(lengths)), lengths)
+    in_missed, in_other = (np.bincount(terms[chosen[text]], minlength=BUCKETS) for chosen in (missed, other))
+    difference = in_missed / max(missed.sum(), 1) - in_other / max(other.sum(), 1)
+    enough = np.flatnonzero(in_missed >= MIN_TOXIC_TEXTS_PER_TERM)
+    buckets = enough[np.argsort(-difference[enough], kind="stable")[:MAX_PAIRED_TERMS]]
+    if not len(buckets):
+        return found
     place = np.full(BUCKETS, -1)
     place[buckets] = np.arange(len(buckets))
-    column = place[terms]
-    order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0):]
-    column, row = column[order], np.argsort(np.argsort(~toxic, kind="stable"))[text[order]]  # toxic texts first
-    totals, toxics = np.bincount(column, minlength=len(buckets)).astype(float), in_toxic[buckets].astype(float)
-    starts = range(0, len(buckets), TERMS_AT_ONCE)
-
-    def presence(start: int) -> np.ndarray:
-        entries = slice(*np.searchsorted(column, [start, start + TERMS_AT_ONCE]))
-        table = np.zeros((len(labels), min(TERMS_AT_ONCE, len(buckets) - start)), np.float32)
-        table[row[entries], column[entries] - start] = 1
-        return table
-
-    found = np.zeros(BUCKETS, bool)
-    for start in starts:
-        left = presence(start)
-        for other in starts[start // TERMS_AT_ONCE:]:
-            right = presence(other)
-            both_toxic = left[:n_toxic].T @ right[:n_toxic]
-            both = both_toxic + left[n_toxic:].T @ right[n_toxic:]
-            likely = both > 0
-            rows, columns = np.s_[start:start + left.shape[1]], np.s_[other:other + right.shape[1]]
-            for one, one_toxic in ((totals[rows, None], toxics[rows, None]), (totals[columns], toxics[columns])):
-                spread = both * (one - both) * one_toxic * (one - one_toxic)
-                likely &= (spread > 0) & ((both_toxic * one - both * one_toxic) ** 2 * one >= MIN_PAIR_EVIDENCE * spread)
-            a, b = np.nonzero(likely)
-            pair, pair_toxic = both[a, b].astype(float), both_toxic[a, b].astype(float)
-            for term in (start + a, other + b):
-                likely[a, b] &= _likelihood_ratio(pair, pair_toxic, totals[term], toxics[term]) >= MIN_PAIR_EVIDENCE
-            a, b = np.nonzero(likely)
-            found[buckets[start + a]] = found[buckets[other + b]] = True
+
+    def together(chosen: np.ndarray) -> np.ndarray:
+        entries = chosen[text] & (place[terms] >= 0)
+        held = np.zeros((int(chosen.sum()), len(buckets)), np.float32)
+        held[(np.cumsum(chosen) - 1)[text[entries]], place[terms[entries]]] = 1
+        return (held.T @ held).astype(float)
+
+    both_toxic = together(missed)
+    both = both_toxic + together(other)
+    total, toxic = np.diag(both), np.diag(both_toxic)
+    a, b = np.nonzero(np.triu(both, 1))
+    for side in (0, 1):
+        one = (a, b)[side]
+        varied = (both[a, b] < total[one]) & (toxic[one] < total[one])
+        a, b, one = a[varied], b[varied], one[varied]
+        clear = _likelihood_ratio(both[a, b], both_toxic[a, b], total[one], toxic[one]) >= MIN_PAIR_EVIDENCE
+        a, b = a[clear], b[clear]
+    found[buckets[a]] = found[buckets[b]] = True
     return found
 
 
@@ -141,6 +132,10 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
+    @property
+    def knows_terms(self) -> bool:
+        return bool(self.weights.any())
+
     @cached_property
     def table(self) -> ChunkTable:
         """The buckets with weights of each chunk of text, kept for later tasks of the same worker."""
@@ -158,12 +153,26 @@ class FactorizationMachine:
 
 
 def fit(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
-    """Logistic loss, minimised by stochastic gradient steps of adaptive size."""
-    known = telling_terms(terms, lengths, labels) | telling_pairs(terms, lengths, labels)
+    """A model of the telling terms and, if it misses toxic texts, also of the pairs that tell these from others."""
+    known = telling_terms(terms, lengths, labels)
+    model = _descend(terms, lengths, labels, known, seed)
+    toxic = labels == 1
+    paired = telling_pairs(terms, lengths, toxic & (model.scores(terms, lengths) < THRESHOLD), ~toxic)
+    return _descend(terms, lengths, labels, known | paired, seed) if (paired & ~known).any() else model
+
+
+def _prior(labels: np.ndarray) -> float:
+    """The log-odds of a toxic label; of none at all without labels."""
+    share = min((labels.sum() + 0.01) / (len(labels) + 1), 0.99)
+    return float(np.log(share / (1 - share)))
+
+
+def _descend(terms: np.ndarray, lengths: np.ndarray, labels: np.ndarray, known: np.ndarray, seed: int) -> FactorizationMachine:
+    """Logistic loss, minimised over the ``known`` terms by stochastic gradient steps of adaptive size."""
     ends = np.cumsum(lengths)
     rows = [row[known[row]] for row in np.split(terms, ends[:-1])]
     random = np.random.default_rng(seed)
-    weights, vectors, bias = np.zeros(BUCKETS), random.normal(0, 0.01, (BUCKETS, FACTORS)), 0.0
+    weights, vectors, bias = np.zeros(BUCKETS), random.normal(0, 0.01, (BUCKETS, FACTORS)), _prior(labels)
     seen, seen_vectors, seen_bias = np.full(BUCKETS, 1e-2), np.full((BUCKETS, FACTORS), 1e-2), 1e-2
     for _ in range(STEPS if known.any() else 0):
         batch = random.integers(0, len(rows), BATCH)
@@ -195,7 +204,8 @@ def learn_toxicity(
 
     ``labels`` holds 0 or 1 for ids of ``docs``; null labels and ids without a
     document are passed over.  Which texts are taken depends on a hash of the
-    id only.  Without texts of both kinds every score is that of the bias.
+    id only.  If the labels teach no term, every score is the share of toxic
+    labels, and 0 or nearly so without labels; ``knows_terms`` is then false.
     """
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
@@ -212,7 +222,7 @@ def learn_toxicity(
     rows = texts.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(gather, "label double, terms array<int>")
     table = rows.toArrow()
     if not table.num_rows:
-        return FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
+        return FactorizationMachine(_prior(np.empty(0)), np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     terms = table["terms"].combine_chunks()
     lengths = np.diff(terms.offsets.to_numpy()).astype(np.int64)
     return fit(terms.flatten().to_numpy(), lengths, table["label"].to_numpy())
