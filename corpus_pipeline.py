@@ -21,18 +21,31 @@ from playerpulse.llm.shared_storage import new_folder
 from playerpulse.llm.simhash import near_duplicate_groups
 from playerpulse.llm.toxicity import learn_toxicity, score_toxicity
 from playerpulse.llm.words import read_ranks
+from playerpulse.tables import number_columns
+
+
+def _text_column(docs: DataFrame) -> str:
+    """The text's name after ``number_columns``, by which no column that an operator adds replaces one of ``docs``."""
+    return f"_{docs.columns.index('text')}"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model trained on ``labels`` does not predict to be toxic."""
+    """Documents that a model trained on ``labels`` does not predict to be toxic.
+
+    All documents stay if the labels teach nothing, as none or those of one kind do.
+    """
     model = learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    if not model.knows_terms:
+        return docs
+    scored = score_toxicity(number_columns(docs), model, text_col=_text_column(docs))
+    return scored.where("predicted = 0").drop("score", "predicted").toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share; ``n_chars`` is counted anew."""
-    cleaned = drop_shared_lines(docs, min_docs=10).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    cleaned = drop_shared_lines(number_columns(docs), text_col=_text_column(docs), min_docs=10)
+    cleaned = cleaned.drop("n_lines", "n_dropped").toDF(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
