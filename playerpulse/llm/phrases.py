@@ -34,6 +34,7 @@ STATES_AT_ONCE = 2_000_000
 SAMPLES_PER_RANGE = 32
 #: Tasks that share the lookups in one range.
 LOOKUP_SHARES = 8
+RANKING_SHARES = 64
 
 _PORTION = 1 << 20
 _BREAK = b"\n"
@@ -272,6 +273,9 @@ def collocations(
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < absorbed_percent * F.col("a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    # The best of each share first, so that no task ranks all phrases of a language.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SHARES))
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -87,7 +87,7 @@ def term_counts(
 
     rows = docs.select(*(F.col(name).alias(alias) for name, alias in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
     counted = rows.mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _divide(a: Column, b: Column) -> Column:
@@ -126,22 +126,24 @@ def source_divergence(
     count each time, and other columns are left behind.  Without documents there
     is no row.
     """
-    counts = saved(term_counts(docs, text_col=text_col, lang_col=lang_col, source_col=source_col))
-    kept_terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("n_docs")).where(
-        (F.col("n_docs") >= min_docs) & (F.col("term") != "")
-    ).drop("n_docs")
-    kept = saved(counts.join(kept_terms, ["lang", "term"]).select("lang", "source", "term", "n", "lang_n"))
+    # All counts of a term come together once; what few documents have goes before anything is stored.
+    of_term = Window.partitionBy("lang", "term")
+    kept = saved(
+        term_counts(docs, text_col=text_col, lang_col=lang_col, source_col=source_col)
+        .withColumn("lang_n", F.sum("n").over(of_term)).withColumn("n_docs", F.sum("n_docs").over(of_term))
+        .where((F.col("n_docs") >= min_docs) | (F.col("term") == "")).drop("n_docs")
+    )
+    groups, kept = kept.where("term = ''").select("lang", "source"), kept.where("term <> ''")
     languages = kept.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(
         F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")
     )
     of_source = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("held"))
     sources = saved(
-        counts.where("term = ''").select("lang", "source").join(of_source, ["lang", "source"], "left").join(languages, "lang", "left")
+        groups.join(of_source, ["lang", "source"], "left").join(languages, "lang", "left")
         .na.fill(0).withColumn("absent", F.when(F.col("terms") > 0, _frequency(0, "total", "terms")).otherwise(1))
     )
-    used = saved(
-        kept.join(sources, ["lang", "source"])
-        .select("lang", "source", "term", "absent", _frequency("n", "total", "terms").alias("p"), _frequency("lang_n", "lang_total", "terms").alias("q"))
+    used = kept.join(sources, ["lang", "source"]).select(
+        "lang", "source", "term", "absent", _frequency("n", "total", "terms").alias("p"), _frequency("lang_n", "lang_total", "terms").alias("q")
     )
 
     by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
