@@ -6,6 +6,7 @@ inside whole-stage code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -83,10 +84,19 @@ def parse_event_time(text: Column, formats: Sequence[str] = ()) -> Column:
     return F.coalesce(parsed, *[_parse_layout(s, fmt) for fmt in formats]) if formats else parsed
 
 
+def _layout_form(layout: str) -> str | None:
+    """A pattern for text with every field of ``layout`` in digits at full width; None if it has other fields."""
+    fields = re.split(r"([A-Za-z]+)", layout)
+    if any(set(f) > {f[0]} or f[0] not in "yMdHmsS" or f.startswith("MMM") for f in fields[1::2]) or "'" in layout:
+        return None
+    return "^" + "".join(f"[0-9]{{{len(f)}}}" if n % 2 else re.escape(f) for n, f in enumerate(fields)) + r"\z"
+
+
 def _parse_layout(text: Column, layout: str) -> Column:
     """Parse by a datetime pattern, read as UTC so that no hour is skipped in any session time zone."""
     instant = F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(f"{layout} xxx"))
-    return wall_clock(F.unix_micros(instant))
+    form = _layout_form(layout)
+    return wall_clock(F.unix_micros(F.when(text.rlike(form), instant) if form else instant))
 
 
 def wall_clock(micros: Column) -> Column:
@@ -183,3 +193,8 @@ def format_event_details(
 def timestamp_from_offset(base: Column, seconds: Column) -> Column:
     """``base`` plus ``seconds`` as ``yyyy-MM-dd HH:mm:ss`` text."""
     return seconds_text(F.timestamp_add("SECOND", seconds, base))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 256-bit digest of the values in ``columns``: as long for a text of many KB as for a short one."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

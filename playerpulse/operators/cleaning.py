@@ -21,6 +21,7 @@ from playerpulse.functions.columns import (
     normalize_id,
     null_if_token,
     parse_event_time,
+    row_digest,
     strip_whitespace,
 )
 from playerpulse.rules import (
@@ -218,7 +219,10 @@ def clean_conformed(conformed: DataFrame, rules: CleaningRules | None = None,
         .where(strip_whitespace(F.col("event_type")).isin(list(rules.event_types))
                & strip_whitespace(F.col("device_type")).isin(list(rules.devices)))
     )
-    if drop_repeats:
+    if drop_repeats and valid.isStreaming:
+        # The state of a stream keeps its keys for good, so it holds digests instead of texts.
+        valid = valid.withColumn("_digest", row_digest([*EVENT_COLUMNS, *keep])).dropDuplicates(["_digest"])
+    elif drop_repeats:
         valid = valid.dropDuplicates([*EVENT_COLUMNS, *keep])
     df = (
         valid.where(F.col("_ts").isNotNull())

@@ -29,9 +29,10 @@ SEQUENCE_TIES = ("event_id", "event_type", "event_details", "device_type", "loca
 def _in_order(events: DataFrame, ts: str, ties: Sequence[str]) -> DataFrame:
     """Events with the number of their partition and their place in it, by player and time."""
     order = [F.col(c).asc_nulls_first() for c in ("player_id", ts, *ties)]
-    parts = events.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    return saved(parts.withColumn("_place", place))
+    parts = events.repartitionByRange(*order).sortWithinPartitions(*order)
+    # This id counts up from zero in the lower 33 bits, in the order of the rows.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return saved(parts.withColumns({"_part": F.spark_partition_id(), "_place": place}))
 
 
 def _positions(events: DataFrame, ts: str, ties: Sequence[str]) -> DataFrame:

@@ -7,9 +7,10 @@ them through :func:`rules_from_table`; it is small and read once per run.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from playerpulse.functions.columns import DEFAULT_NULL_TOKENS
 
@@ -73,14 +74,13 @@ def rules_from_table(rule_table: DataFrame) -> CleaningRules:
     The table is a small, fixed-size configuration table, so its enabled rows
     are read to the driver once per run.
     """
-    rows = (
-        rule_table.where("enabled")
-        .select("rule_id", "rule_kind", "rule_value", "canonical")
-        .orderBy("rule_id")
-        .collect()
-    )
+    return rules_from_rows(rule_table.where("enabled").collect())
+
+
+def rules_from_rows(rows: Iterable[Row]) -> CleaningRules:
+    """:class:`CleaningRules` from rows of a rule table, in the order of their numbers."""
     by_kind: dict[str, list] = {}
-    for r in rows:
+    for r in sorted(rows, key=lambda r: r["rule_id"]):
         by_kind.setdefault(r["rule_kind"], []).append(r)
 
     def values(kind: str) -> tuple[str, ...]:
