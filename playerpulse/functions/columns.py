@@ -168,6 +168,19 @@ def integer_after(details: Column, marker: str) -> Column:
     return F.when((F.instr(details, marker) > 0) & F.length(digits).between(1, 18), digits).try_cast("long")
 
 
+def cents_text(number: Column) -> Column:
+    """Decimal text such as ``0012.3456`` rounded half up to two decimals, ``12.35``, however many digits it has."""
+    whole, fraction = F.regexp_extract(number, "^([0-9]*)", 1), F.regexp_extract(number, r"\.([0-9]*)", 1)
+    digits = F.concat(whole, F.rpad(F.substring(fraction, 1, 2), 2, "0"))
+    # Adding one changes the last digit that isn't 9 and makes the nines after it zeros.
+    before, nines = F.regexp_extract(digits, "^(.*?)9*$", 1), F.regexp_extract(digits, "(9*)$", 1)
+    last = F.when(before == "", "1").otherwise(F.translate(F.right(before, F.lit(1)), "012345678", "123456789"))
+    kept = F.substr(before, F.lit(1), F.greatest(F.length(before) - 1, F.lit(0)))
+    rounded = F.when(F.substring(fraction, 3, 1) >= "5", F.concat(kept, last, F.repeat(F.lit("0"), F.length(nines)))).otherwise(digits)
+    units = F.regexp_replace(F.substr(rounded, F.lit(1), F.length(rounded) - 2), "^0+(?=[0-9])", "")
+    return F.concat(F.when(units == "", "0").otherwise(units), F.lit("."), F.right(rounded, F.lit(2)))
+
+
 def format_event_details(
     event_type: Column, level: Column, score: Column, amount: Column, action: Column
 ) -> Column:
@@ -176,9 +189,10 @@ def format_event_details(
     LevelComplete -> ``Level:<level>,Score:<score>``; InAppPurchase ->
     ``Amount:$<amount with two decimals>``; SocialInteraction ->
     ``Action:<action>``; any other type ``''``.  Null when a needed value is
-    null.  ``amount`` is a decimal and is rounded once, half away from zero.
+    null.  ``amount`` is a decimal or the text of one, not negative and of any
+    length, and is rounded once, half up.
     """
-    money = F.round(amount, 2).cast("decimal(38,2)").cast("string")
+    money = cents_text(amount.cast("string"))
     return (
         F.when(
             event_type == "LevelComplete",

@@ -171,10 +171,15 @@ def conform_events(raw: DataFrame, rules: CleaningRules | None = None) -> DataFr
     """Raw event text under the canonical column names, null tokens as nulls.
 
     Fails if a required column is absent.  Absent optional columns get their
-    defaults, an absent location is null; other columns pass through.
+    defaults, an absent location is null.  Other columns pass through, except
+    those whose names differ from an event column's only in case: Spark could
+    not tell them apart.
     """
     rules = rules or CleaningRules()
     df = standardize_columns(null_tokens(raw, rules.null_tokens), rules.aliases)
+    named = [(n, c) for n, c in enumerate(df.columns) if c in EVENT_COLUMNS or c.lower() not in EVENT_COLUMNS]
+    if len(named) < len(df.columns):
+        df = number_columns(df).select(*[F.col(f"_{n}").alias(c) for n, c in named])
     df = fill_missing_columns(require_columns(df))
     return df if "location" in df.columns else df.withColumn("location", F.lit(None).cast("string"))
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.functions.columns import event_date as date_of
 from playerpulse.functions.columns import parse_event_time
-from playerpulse.operators.cleaning import clean_events, dedup_event_ids
+from playerpulse.operators.cleaning import clean_events, dedup_event_ids, earliest_row_key
 from playerpulse.operators.metrics import session_durations, player_day_spans
 from playerpulse.operators.quality import quarantine, repair_event_store
 from playerpulse.plans.dashboard import metrics_from_events
@@ -151,21 +152,41 @@ def _same_count(spark: SparkSession, table: str, expected: int) -> None:
         raise RewriteError(f"{table} has {found} rows instead of {expected}")
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder of a stored table."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return described.first()["data_type"].rstrip("/")
+
+
+def _point_partitions_home(spark: SparkSession, table: str) -> None:
+    """Register a table's partitions under its present folder.
+
+    Some catalogs move the folder of a renamed table but not its partitions.
+    """
+    folder = _location(spark, table)
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        pairs = [pair.split("=", 1) for pair in row["partition"].split("/")]
+        values = ", ".join(f"`{name}` = " + ("null" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{unquote(value)}'") for name, value in pairs)
+        spark.sql(f"ALTER TABLE {table} PARTITION ({values}) SET LOCATION '{folder}/{row['partition']}'")
+
+
 def repair_event_table(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite a stored event table with date, hour and amount recomputed.
 
-    The repaired rows go to a new table with the same columns and partitioning,
-    which then takes the name of the stored one.  That one stays as
-    ``<table>_before_<id>`` until someone drops it.  If the number of rows isn't
-    the same before and after, it gets its name back and the job fails.  (So it
-    does for partitioned tables in Spark's in-memory catalog, which loses track
-    of partitions when a table is renamed.)
+    The repaired rows go to a new table with the same columns and partitioning
+    in a folder beside the stored one.  Once they are counted it takes the name
+    of the stored table, which costs no more than a change in the catalog: its
+    partitions stay where they are.  The stored one stays, readable, as
+    ``<table>_before_<id>`` until someone drops it.  If anything fails it gets
+    its name back.
     """
     stored = spark.table(table)
+    columns = stored.columns
     partitions = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
     run = uuid.uuid4().hex[:12]
     repaired, before = f"{table}_repaired_{run}", f"{table}_before_{run}"
-    repair_event_store(stored).write.format("parquet").partitionBy(*partitions).saveAsTable(repaired)
+    writer = repair_event_store(stored).write.format("parquet").option("path", f"{_location(spark, table)}_repaired_{run}")
+    writer.partitionBy(*partitions).saveAsTable(repaired)
     n_rows = stored.count()
     _same_count(spark, repaired, n_rows)
     spark.sql(f"ALTER TABLE {table} RENAME TO {before}")
@@ -177,4 +198,28 @@ def repair_event_table(spark: SparkSession, table: str) -> DataFrame:
             spark.sql(f"ALTER TABLE {table} RENAME TO {repaired}")
         spark.sql(f"ALTER TABLE {before} RENAME TO {table}")
         raise
-    return spark.table(table).select(*stored.columns)
+    if partitions and spark.table(before).count() != n_rows:
+        _point_partitions_home(spark, before)
+    return spark.table(table).select(*columns)
+
+
+def consolidate_event_history(spark: SparkSession, raw: DataFrame, store: DataFrame, table: str,
+                              rules: CleaningRules | None = None) -> DataFrame:
+    """Clean raw and older stored events as one input and store each event once.
+
+    Of all rows of an event id the earliest stays, whichever source it came
+    from.  ``in_store`` and ``in_raw`` tell which sources hold the event; they
+    are gathered by the same aggregate that picks the row, so that both sources
+    cross one shuffle together.  Exact repeats need no step of their own.  The
+    history is written as ``table``, partitioned by date, and read back.
+    """
+    sources = [rows.select(*EVENT_COLUMNS, F.lit(stored).alias("_stored")) for rows, stored in ((raw, False), (store, True))]
+    cleaned = clean_events(sources[0].unionByName(sources[1]), rules, keep=["_stored"], drop_repeats=False)
+    payload = [c for c in CLEANED_COLUMNS if c != "event_id"]
+    ties = [*ID_DEDUP_TIES, *(c for c in payload if c not in ID_DEDUP_TIES)]
+    history = cleaned.groupBy("event_id").agg(
+        F.min(earliest_row_key(F.col("event_timestamp"), ties)).alias("_first"),
+        F.bool_or("_stored").alias("in_store"), F.bool_or(~F.col("_stored")).alias("in_raw"),
+    ).select("event_id", *[F.col(f"_first.{c}").alias(c) for c in payload], "in_store", "in_raw")
+    write_event_table(history, table)
+    return spark.table(table).select(*CLEANED_COLUMNS, "in_store", "in_raw")
