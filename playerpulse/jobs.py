@@ -22,10 +22,12 @@ from playerpulse.operators import metrics as M
 from playerpulse.operators import players as P
 from playerpulse.operators import quality as Q
 from playerpulse.operators import sequencing as S
+from playerpulse.operators.rule_impact import cleaning_rule_impact as _rule_impact
 from playerpulse.plans.cleaning_job import cleaning_stats as _cleaning_stats
 from playerpulse.plans.dashboard import daily_metrics as _daily_metrics
 from playerpulse.plans.dashboard import metrics_from_events
 from playerpulse.plans import storage
+from playerpulse.plans.player_summaries import add_to_player_summaries, monthly_active_players
 from playerpulse.rules import rules_from_table
 from playerpulse.tables import CLEANING_RULES, EVENT_STORE, FILE_DELIVERIES, load, raw_events
 
@@ -328,6 +330,27 @@ def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.level_progression(clean_events_id_dedup(spark, data_dir))
 
 
+def weekly_player_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, active players who are new, stayed or came back, and those lost."""
+    return P.weekly_player_flow(_cleaned(spark, data_dir))
+
+
+def revenue_by_level_reached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue by how far players had come when they bought."""
+    return P.revenue_by_level_reached(clean_events_id_dedup(spark, data_dir))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of shop items bought by the same players."""
+    return P.items_bought_together(clean_events_id_dedup(spark, data_dir))
+
+
+def active_players_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per month and device, from stored daily summaries only."""
+    spark.sql("DROP TABLE IF EXISTS daily_player_summaries")
+    return monthly_active_players(add_to_player_summaries(spark, _cleaned(spark, data_dir), "daily_player_summaries"))
+
+
 def sessions_by_idle_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split at 30-minute idle gaps over id-deduplicated events."""
     return S.sessions_by_idle_gap(clean_events_id_dedup(spark, data_dir), gap_minutes=30)
@@ -381,3 +404,12 @@ def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by each cleaning step."""
     return Q.rejected_rows_by_reason(raw_events(spark, data_dir))
 
+
+def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each disabled cleaning rule would add or take."""
+    return _rule_impact(raw_events(spark, data_dir), load(spark, data_dir, CLEANING_RULES))
+
+
+def consolidate_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and older stored events as one table that holds each event once."""
+    return storage.consolidate_event_history(spark, raw_events(spark, data_dir), _store(spark, data_dir), "event_history")

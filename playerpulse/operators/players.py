@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from playerpulse.functions.columns import integer_after, revenue_sums, total_revenue
+from playerpulse.functions.columns import integer_after, revenue_sums, strip_whitespace, total_revenue
 from playerpulse.operators.metrics import PURCHASE
 
 LEVEL_COMPLETE = "LevelComplete"
@@ -191,3 +191,76 @@ def level_progression(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("level") == F.col("highest"), 1)).alias("stopped"), F.max("best").alias("best_score"),
         F.try_divide(F.sum("total").cast("double"), F.sum("scored")).alias("mean_score"),
     )
+
+
+def weekly_player_flow(events: DataFrame) -> DataFrame:
+    """Per calendar week from Monday: active players, split by their past, and those lost since the week before.
+
+    A player's weeks are distinct first, so a busy account is one row a week.
+    Weeks without events between the first and the last are included.
+    """
+    week = F.trunc("event_date", "week").alias("week_start")
+    weeks = events.select("player_id", week).distinct()
+    before = F.lag("week_start").over(Window.partitionBy("player_id").orderBy("week_start"))
+    stayed = F.col("before") == F.date_sub("week_start", 7)
+    counts = weeks.withColumn("before", before).groupBy("week_start").agg(
+        F.count("*").alias("active"), F.count_if(F.col("before").isNull()).alias("new_players"),
+        F.count_if(stayed).alias("retained"), F.count_if(~stayed).alias("returned"),
+    )
+    span = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("interval 7 days"))).alias("week_start"))
+    active_before = F.lag("active", 1, 0).over(Window.orderBy("week_start"))
+    return calendar.join(counts, "week_start", "left").na.fill(0).withColumn("lost", active_before - F.col("retained"))
+
+
+def revenue_by_level_reached(events: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue by the highest level a player had completed when buying; null before any.
+
+    Each player's level events shrink to the moments at which a higher level
+    was reached.  These few travel with the player's purchases.
+    """
+    player_time = Window.partitionBy("player_id").orderBy("at", F.desc("level"))
+    reached = (
+        events.where(F.col("event_type") == LEVEL_COMPLETE)
+        .select("player_id", "event_timestamp", integer_after(F.col("event_details"), "Level:").alias("level"))
+        .where("level is not null").groupBy("player_id", "level").agg(F.min("event_timestamp").alias("at"))
+        .withColumn("highest", F.max("level").over(player_time.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("highest is null or level > highest")
+        .groupBy("player_id").agg(F.collect_list(F.struct("at", "level")).alias("steps"))
+    )
+    purchases = events.where(F.col("event_type") == PURCHASE).select("player_id", "event_timestamp", "event_details")
+    steps_before = F.filter("steps", lambda step: step["at"] <= F.col("event_timestamp"))
+    by_player = purchases.join(reached, "player_id", "left").withColumn(
+        "level", F.array_max(F.transform(steps_before, lambda step: step["level"]))
+    ).groupBy("player_id", "level").agg(
+        F.count("*").alias("purchases"), F.min("event_timestamp").alias("first"),
+        *revenue_sums(F.col("event_details"), F.lit(True)),
+    )
+    earliest = F.min("first").over(Window.partitionBy("player_id"))
+    return by_player.withColumn("earliest", earliest).groupBy("level").agg(
+        F.sum("purchases").alias("purchases"), F.count("*").alias("buyers"), F.count_if(F.col("first") == F.col("earliest")).alias("first_buyers"),
+        total_revenue(F.sum("revenue"), F.sum("long_revenue")).alias("revenue"),
+    )
+
+
+def items_bought_together(events: DataFrame) -> DataFrame:
+    """Pairs of shop items that the same players bought, and how much more often than by chance (``lift``).
+
+    A player's items are distinct first, so what meets per player is bounded by
+    the number of items in the shop.
+    """
+    details, marker = F.col("event_details"), "Item:"
+    text = F.substr(details, F.instr(details, marker) + F.lit(len(marker)))
+    item = F.when(F.instr(details, marker) > 0, strip_whitespace(F.substring_index(text, ",", 1)))
+    bought = events.where(F.col("event_type") == PURCHASE).select("player_id", item.alias("item")).where("item <> ''").distinct()
+    buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
+    both = (
+        bought.withColumnRenamed("item", "item_a").join(bought.withColumnRenamed("item", "item_b"), "player_id").where("item_a < item_b")
+        .groupBy("item_a", "item_b").agg(F.count("*").alias("buyers_both"))
+    )
+    everyone = bought.agg(F.count_distinct("player_id").alias("everyone"))
+    lift = F.col("buyers_both") * F.col("everyone").cast("double") / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return (
+        both.join(buyers.toDF("item_a", "buyers_a"), "item_a").join(buyers.toDF("item_b", "buyers_b"), "item_b")
+        .join(F.broadcast(everyone)).select("item_a", "item_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift"))
+    )

@@ -469,3 +469,44 @@ h AS (SELECT player_id, max(level) AS highest FROM l GROUP BY player_id)
 SELECT level, count(DISTINCT player_id) AS players, count(*) AS completions,
 count(DISTINCT player_id) FILTER (WHERE level = highest) AS stopped, max(score) AS best_score, avg(score) AS mean_score
 FROM l JOIN h USING (player_id) WHERE level IS NOT NULL GROUP BY level"""
+
+CONSOLIDATE_EVENT_HISTORY_SQL = f"""WITH sources AS (SELECT {', '.join(RAW_COLUMNS)}, false AS stored FROM game_events_raw
+    UNION ALL SELECT {', '.join(RAW_COLUMNS)}, true FROM event_store),
+{_clean_ctes(source='sources', extra=('stored',)).lstrip()},
+{_ID_DEDUP_BODY},
+held AS (SELECT event_id, bool_or(stored) AS in_store, bool_or(NOT stored) AS in_raw FROM cleaned GROUP BY event_id)
+SELECT deduped.*, in_store, in_raw FROM deduped JOIN held USING (event_id)"""
+
+WEEKLY_PLAYER_FLOW_SQL = f"""WITH {_clean_ctes()},
+w AS (SELECT DISTINCT player_id, CAST(date_trunc('week', event_date) AS DATE) AS week_start FROM cleaned),
+firsts AS (SELECT player_id, min(week_start) AS first_week FROM w GROUP BY player_id),
+weeks AS (SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start FROM w),
+active AS (SELECT w.week_start, count(*) AS active, count(*) FILTER (WHERE w.week_start = first_week) AS new_players,
+    count(*) FILTER (WHERE (w.player_id, CAST(w.week_start - INTERVAL 7 DAY AS DATE)) IN (SELECT (player_id, week_start) FROM w)) AS retained
+    FROM w JOIN firsts USING (player_id) GROUP BY w.week_start),
+filled AS (SELECT week_start, coalesce(active, 0) AS active, coalesce(new_players, 0) AS new_players, coalesce(retained, 0) AS retained
+    FROM weeks LEFT JOIN active USING (week_start))
+SELECT week_start, active, new_players, retained, active - new_players - retained AS returned,
+coalesce(lag(active) OVER (ORDER BY week_start), 0) - retained AS lost FROM filled"""
+
+REVENUE_BY_LEVEL_REACHED_SQL = f"""WITH {_clean_ctes()},
+{_ID_DEDUP_BODY},
+l AS (SELECT player_id, event_timestamp AS reached, {_integer_after('Level:')} AS level FROM deduped WHERE event_type = 'LevelComplete'),
+p AS (SELECT row_number() OVER () AS n, player_id, event_timestamp, {amount_decimal('event_details')} AS amount
+    FROM deduped WHERE event_type = 'InAppPurchase'),
+r AS (SELECT n, p.player_id, any_value(event_timestamp) AS bought, any_value(amount) AS amount, max(level) AS level
+    FROM p LEFT JOIN l ON l.player_id = p.player_id AND reached <= event_timestamp GROUP BY n, p.player_id),
+f AS (SELECT *, min(bought) OVER (PARTITION BY player_id) AS first FROM r)
+SELECT level, count(*) AS purchases, count(DISTINCT player_id) AS buyers,
+count(DISTINCT player_id) FILTER (WHERE bought = first) AS first_buyers, CAST(sum(amount) AS DOUBLE) AS revenue FROM f GROUP BY level"""
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""WITH {_clean_ctes()},
+{_ID_DEDUP_BODY},
+i AS (SELECT DISTINCT player_id, {stripped("split_part(substr(event_details, strpos(event_details, 'Item:') + 5), ',', 1)")} AS item
+    FROM deduped WHERE event_type = 'InAppPurchase' AND strpos(event_details, 'Item:') > 0),
+b AS (SELECT * FROM i WHERE item <> ''),
+n AS (SELECT item, count(*) AS buyers FROM b GROUP BY item),
+pairs AS (SELECT x.item AS item_a, y.item AS item_b, count(*) AS buyers_both FROM b x JOIN b y USING (player_id) WHERE x.item < y.item GROUP BY ALL)
+SELECT item_a, item_b, na.buyers AS buyers_a, nb.buyers AS buyers_b, buyers_both,
+buyers_both * (SELECT CAST(count(DISTINCT player_id) AS DOUBLE) FROM b) / (na.buyers * nb.buyers) AS lift
+FROM pairs JOIN n na ON na.item = item_a JOIN n nb ON nb.item = item_b"""

@@ -72,7 +72,12 @@ PAIRS = [
     (jobs.rolling_active_users, R.ROLLING_ACTIVE_USERS_SQL),
     (jobs.cohort_revenue, R.COHORT_REVENUE_SQL),
     (jobs.level_progression, R.LEVEL_PROGRESSION_SQL),
+    (jobs.weekly_player_flow, R.WEEKLY_PLAYER_FLOW_SQL),
+    (jobs.revenue_by_level_reached, R.REVENUE_BY_LEVEL_REACHED_SQL),
+    (jobs.items_bought_together, R.ITEMS_BOUGHT_TOGETHER_SQL),
+    (jobs.consolidate_event_history, R.CONSOLIDATE_EVENT_HISTORY_SQL),
 ]
+ON_ODD_ROWS = [*PAIRS[:12], *PAIRS[-4:]]
 
 
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
@@ -97,8 +102,8 @@ def test_player_reports_by_hand(spark):
         (day(1), "x", 2.5, 1), (day(9), "x", 1.0, 1)]
 
 
-@pytest.mark.parametrize("job, sql", PAIRS[:12], ids=[job.__name__ for job, _ in PAIRS[:12]])
-def test_cleaning_on_odd_rows(spark, data_root, job, sql):
+@pytest.mark.parametrize("job, sql", ON_ODD_ROWS, ids=[job.__name__ for job, _ in ON_ODD_ROWS])
+def test_jobs_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root.rstrip('/')}/odd"
     assert_matches_sql(job(spark, odd), odd, sql)
 
