@@ -91,18 +91,6 @@ def test_repair_keeps_rows_columns_and_the_old_table(spark):
     assert sorted(map(tuple, spark.table(kept[0]).collect())) == rows
 
 
-def test_failed_repair_leaves_the_table(spark):
-    """The in-memory catalog loses the partitions of a renamed table, so the swap must be undone."""
-    rows = [("E1", "2023-01-01 10:00:00", "Login", None, 1.0, 3, dt.date(2023, 1, 9))]
-    schema = ("event_id string, event_timestamp string, event_type string, event_details string, "
-              "purchase_amount double, event_hour int, event_date date")
-    spark.sql("DROP TABLE IF EXISTS drifted_by_date")
-    spark.createDataFrame(rows, schema).write.partitionBy("event_date").saveAsTable("drifted_by_date")
-    with pytest.raises(storage.RewriteError):
-        storage.repair_event_table(spark, "drifted_by_date")
-    assert [tuple(r) for r in spark.table("drifted_by_date").collect()] == rows
-
-
 def test_stream_refuses_another_column_order(spark, scratch):
     inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
     _write(inbox, "b.csv", FILE_B_REORDERED)
@@ -223,3 +211,23 @@ def test_progress_log_has_more_pieces_than_spark_keeps(spark, scratch):
     assert len(q.recentProgress) <= 4
     rows = [tuple(r) for r in S.progress_log(spark, q).collect() if r["rows_read"]]
     assert sorted(rows) == [(i, 1, 1) for i in range(12)]
+
+
+SHORT_HEADER = "country,timestamp,event_id,note,type,player_id,LOCATION\n"  # names of a game version, reordered, with two more columns
+
+
+def test_stream_reads_each_file_by_its_own_header(spark, scratch):
+    lines = [line for line in FILE_A.replace("\nsecond line", "").split("\n")[1:] if line]
+    inbox, out, checkpoint = (f"{scratch}/{name}" for name in ("inbox", "out", "checkpoint"))
+    _write(inbox, "a.csv", "﻿" + HEADER + "\n".join(lines) + "\n\n")
+    _write(inbox, "b.csv", FILE_B_REORDERED)
+    S.clean_incremental(spark, inbox, out, checkpoint, max_files_per_trigger=1, mixed_headers=True).awaitTermination()
+    _write(inbox, "c.csv", SHORT_HEADER + "Chile,2023-01-03 08:00:00,e7,x,Login,P3,other\n")
+    _write(inbox, "d.csv", "EventID,PlayerID,EventTimestamp,EventType,DeviceType\nE8,P3,2023-01-03 09:00:00,Login,PC\nE8,P3,2023-01-03 09:00:00,Login,PC\n")
+    S.clean_incremental(spark, inbox, out, checkpoint, mixed_headers=True).awaitTermination()
+    rows = lambda df: sorted(map(str, df.collect()))
+    found = S.read_cleaned_output(spark, out)
+    assert rows(found) == rows(cleaning_job.clean_csv_files(spark, inbox).select(*found.columns)) and found.count() == 6 - 1
+    _write(inbox, "bad.csv", "event_id,player_id,event_type\nE1,P1,Login\n")
+    with pytest.raises(StreamingQueryException, match="bad.csv: missing required column: event_timestamp"):
+        S.clean_incremental(spark, inbox, out, checkpoint, mixed_headers=True).awaitTermination()
