@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from playerpulse.tables import saved
 #: Frequencies are whole numbers of this part.
 SCALE = 1_000_000_000
 #: Terms that a task holds for all its sources before it passes their counts on.
-TERMS_AT_ONCE = 500_000
+TERMS_AT_ONCE = 1_000_000
+#: Added to a term's occurrences for each document; a task never sees so many.
+IN_ONE_DOCUMENT = 1 << 40
 #: Bytes of a text whose distinct terms are counted together; a longer text takes further passes.
 BYTES_PER_PASS = 8 << 20
 
@@ -57,16 +60,16 @@ def term_counts(
     """``lang, source, term, n, n_docs`` for all documents; each group also has the empty term, with zeros."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], tuple[defaultdict, Counter]] = {}
+        held: dict[tuple[str, str], defaultdict] = {}  # occurrences, and in the upper bits documents, of each term
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, source), (total, in_docs) in held.items():
+            for (lang, source), total in held.items():
                 terms = pa.array([b"", *total], pa.binary()).cast(pa.string())
+                both = np.array([0, *total.values()], np.int64)
                 yield pa.record_batch({
                     "lang": pa.repeat(pa.scalar(lang, pa.string()), len(terms)),
                     "source": pa.repeat(pa.scalar(source, pa.string()), len(terms)), "term": terms,
-                    "n": pa.array([0, *total.values()], pa.int64()),
-                    "n_docs": pa.array([0, *map(in_docs.__getitem__, total)], pa.int64()),
+                    "n": both % IN_ONE_DOCUMENT, "n_docs": both // IN_ONE_DOCUMENT,
                 })
             held.clear()
 
@@ -74,11 +77,10 @@ def term_counts(
         for batch in text_slices(batches, "text"):
             for lang, source, text in zip(*(texts_of(batch, name) for name in ("lang", "source", "text"))):
                 for frequencies in term_frequencies(text):
-                    total, in_docs = held.setdefault((lang, source), (defaultdict(int), Counter()))
+                    total = held.setdefault((lang, source), defaultdict(int))
                     size -= len(total)
                     for term, n in frequencies.items():
-                        total[term] += n
-                    in_docs.update(frequencies.keys())
+                        total[term] += n + IN_ONE_DOCUMENT
                     size += len(total)
                     if size + len(held) > terms_at_once:
                         yield from flush()
@@ -87,7 +89,7 @@ def term_counts(
 
     rows = docs.select(*(F.col(name).alias(alias) for name, alias in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
     counted = rows.mapInArrow(count, "lang string, source string, term string, n long, n_docs long")
-    return counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    return counted.repartition("term", "lang").groupBy("term", "lang", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 def _divide(a: Column, b: Column) -> Column:
@@ -96,9 +98,11 @@ def _divide(a: Column, b: Column) -> Column:
 
 def _frequency(n: Column | str, total: str, terms: str) -> Column:
     """The share of a term seen ``n`` times, smoothed by one occurrence of each kept term; at least 1."""
-    n = F.lit(n) if isinstance(n, int) else F.col(n)
+    n = F.lit(n).cast("long") if isinstance(n, int) else F.col(n)
+    whole = F.col(total) + F.col(terms)
     scaled = (n + 1).cast("decimal(18,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return 1 + _divide(scaled, (F.col(total) + F.col(terms)).cast("decimal(18,0)"))
+    fits = n < (1 << 63) // SCALE - 1
+    return 1 + F.when(fits, _divide((n + 1) * F.lit(SCALE), whole)).otherwise(_divide(scaled, whole.cast("decimal(18,0)")))
 
 
 def _gap(p: Column | str, q: Column | str) -> Column:
@@ -127,7 +131,8 @@ def source_divergence(
     is no row.
     """
     # All counts of a term come together once; what few documents have goes before anything is stored.
-    of_term = Window.partitionBy("lang", "term")
+    # (Terms come before languages in keys, since rows are sorted by the first characters of the first key.)
+    of_term = Window.partitionBy("term", "lang")
     kept = saved(
         term_counts(docs, text_col=text_col, lang_col=lang_col, source_col=source_col)
         .withColumn("lang_n", F.sum("n").over(of_term)).withColumn("n_docs", F.sum("n_docs").over(of_term))
@@ -152,7 +157,7 @@ def source_divergence(
 
     # Terms that both sources use, less what the two sums below count for them.
     other = used.select("lang", "term", F.col("source").alias("item"), F.col("absent").alias("item_absent"), F.col("p").alias("item_p"))
-    both = used.join(other, ["lang", "term"]).where("source <> item").select(
+    both = used.join(other, ["term", "lang"]).where("source <> item").select(
         "lang", "source", "item",
         (_gap("p", "item_p") - _gap("p", "item_absent") - _gap("absent", "item_p") + _gap("absent", "item_absent")).alias("value"),
     )
