@@ -4,22 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from playerpulse.tables import checkpoint_folder, saved
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names; one in the warehouse if it is unset."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
-    return named or context.getCheckpointDir()
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so that a lost executor costs no rerun."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+__all__ = ["new_folder", "saved"]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
