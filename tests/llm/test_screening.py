@@ -221,3 +221,23 @@ def test_each_stage_takes_odd_and_empty_tables(spark, data_root, stage):
     assert stage(spark, docs, f"{data_root}/odd").count() <= docs.count()
     empty = stage(spark, docs.limit(0), f"{data_root}/odd")
     assert empty.isEmpty() and (stage is corpus_pipeline.tokenize or empty.columns == docs.columns)
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)], [(1, 1), (2, 0)]], ids=["none", "one kind", "no telling term"])
+def test_labels_that_teach_nothing_remove_nothing(spark, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"made up text {i}", 7) for i in range(12)], "doc_id long, text string, score int")
+    kept = corpus_pipeline.drop_toxic(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_removing_stages_keep_columns_named_like_their_own(spark, scratch):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    rows = [(i, f"text {i}\nshared" + " insult" * (i % 2), 0, 99, 98, 0.5, 2) for i in range(200)]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, n_lines long, n_dropped int, score double, predicted int")
+    kept = corpus_pipeline.drop_toxic(spark, docs, scratch)
+    assert sorted(map(tuple, kept.collect())) == [row for row in rows if row[0] % 2 == 0]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, kept, scratch)
+    expected = [(row[0], f"text {row[0]}", len(f"text {row[0]}"), *row[3:]) for row in rows if row[0] % 2 == 0]
+    assert cleaned.columns == docs.columns and sorted(map(tuple, cleaned.collect())) == expected
