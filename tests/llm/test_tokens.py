@@ -144,3 +144,12 @@ def test_counts_of_whole_texts(docs, vocabularies):
         counts = [greedy_pieces(w.encode(), known, known) for w in split_words(row["text"] or "")]
         expected.append((row["doc_id"], len(counts), sum(counts), max(counts, default=0)))
     assert sorted(map(tuple, count_tokens(docs, pieces).collect())) == sorted(expected)
+
+
+def test_long_text_of_distinct_words_is_looked_up_in_portions():
+    text = " ".join(f"w{n}" for n in range(5000)) + "\n\n  end"
+    table = ChunkTable(lambda chunks: ([len(chunk)] for chunk in chunks), limit=100, portion=1000)
+    whole = ChunkTable(lambda chunks: ([len(chunk)] for chunk in chunks))
+    for got, expected in zip(table.of(["a b", text, ""]), whole.of(["a b", text, ""])):
+        assert got.tolist() == expected.tolist()
+    assert len(table) < 500
