@@ -1,18 +1,21 @@
-"""Near-duplicate groups by SimHash fingerprints and their one-bit neighbours.
+"""Near-duplicate groups by SimHash fingerprints and multi-index hashing.
 
 A fingerprint has the bits that more than half of a text's shingle hashes have.
-Two fingerprints that differ in at most two bits both lie within one bit of a
-common value.  So each distinct fingerprint is entered in a table under itself
-and the 64 values that differ from it in one bit.  A key then holds at most 65
-different fingerprints, even within a group of thousands of near copies.
-Matches are verified by their distance and joined to connected components.
+Each distinct one is entered in two tables, under its upper and its lower half.
+Of two fingerprints within d bits, either the upper halves differ by at most
+d // 2 bits or the lower ones by at most (d - 1) // 2.  So a search of the small
+Hamming ball around each half finds every pair, and the whole distance of each
+match is then verified.  Thousands of near copies may share a half.  Those that
+meet under such a crowded half are linked by the balls of their whole
+fingerprints instead, where matches need no comparison of pairs.  Links are
+joined to connected components.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,11 @@ from playerpulse.llm.components import connected_components
 from playerpulse.llm.shared_storage import saved
 
 HASH_SEED = 42
-#: Two balls of radius one meet exactly where fingerprints differ in two bits or fewer.
-MAX_DISTANCE = 2
+DISTANCE = 2
+#: Whole fingerprints have balls of half the distance: 65 values at a distance of 2, 2,081 at 4.
+MAX_DISTANCE = 4
+#: A half that more distinct fingerprints share is crowded.
+CROWD = 256
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _HASHES_AT_ONCE = 1 << 16
@@ -69,31 +75,66 @@ def fingerprints(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(compute, schema)
 
 
-def near_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def _ball(bits: int, radius: int) -> F.Column:
+    """All changes of up to ``radius`` of ``bits`` bits, one per row."""
+    changes = [sum(1 << bit for bit in chosen) for size in range(radius + 1) for chosen in combinations(range(bits), size)]
+    return F.explode(F.lit([c - (c >> 63 << 64) for c in changes]).cast("array<long>"))
+
+
+def _half(name: str, number: int) -> F.Column:
+    return F.col(name).bitwiseAND(F.lit((1 << 32) - 1)) if number else F.shiftrightunsigned(name, 32)
+
+
+def _distance(a: str, b: str) -> F.Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def _crowd_links(crowd: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``a, b`` that connect the same fingerprints of ``crowd(b)`` as all pairs within ``max_distance`` bits would.
+
+    Each fingerprint is entered under every value within half the distance,
+    rounded up.  Under a value all are linked to the smallest of those within
+    half the distance, rounded down, so that no two are further apart than allowed.
+    """
+    outer, inner = (max_distance + 1) // 2, max_distance // 2
+    table = crowd.select("b", _ball(64, outer).alias("change")).select("b", F.col("b").bitwiseXOR(F.col("change")).alias("key"))
+    centre = F.when(_distance("b", "key") <= inner, F.col("b"))
+    return table.withColumn("a", F.min(centre).over(Window.partitionBy("key"))).where("a <> b").select("a", "b")
+
+
+def near_fingerprints(distinct: DataFrame, max_distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_distance`` bits of each other, 0 to ``MAX_DISTANCE``.
 
-    Within a key's matches each fingerprint is linked to the smallest one.
-    All matches of a key are within two bits of each other, so these links
-    connect the same fingerprints as all pairs would.  For smaller distances
-    they are linked to the one that equals the key, if there is one.
+    No link is longer than ``max_distance``.  Where over ``crowd`` fingerprints
+    share a half, those in reach of it are linked in chains, not pair by pair.
     """
     if max_distance not in range(MAX_DISTANCE + 1):
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    ball = [F.lit(0).cast("long")] + [
-        F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")
-        for bit in range(64)
+    if max_distance == 0:
+        return distinct.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
+    place = ["half", "value"]
+    entries = distinct.select(
+        F.col("fingerprint").alias("b"), F.posexplode(F.array(_half("fingerprint", 0), _half("fingerprint", 1))).alias(*place))
+    crowded = saved(entries.groupBy(*place).count().where(F.col("count") > crowd).select(*place))
+    # Of two differing halves only the smaller one looks for the other.
+    probes = [
+        distinct.select(F.col("fingerprint").alias("a"), _half("fingerprint", half).alias("own"), _ball(32, radius).alias("change"))
+        .select("a", F.lit(half).alias("half"), F.col("own").bitwiseXOR(F.col("change")).alias("value"), "own")
+        .where("value >= own").drop("own")
+        for half, radius in enumerate((max_distance // 2, (max_distance - 1) // 2))
     ]
-    table = distinct.select("fingerprint", F.explode(F.array(*ball)).alias("change")).select(
-        F.col("fingerprint").alias("b"), F.col("fingerprint").bitwiseXOR(F.col("change")).alias("key")
-    )
-    centre = F.col("b") if max_distance == MAX_DISTANCE else F.when(F.col("b") == F.col("key"), F.col("b"))
-    matches = table.withColumn("a", F.min(centre).over(Window.partitionBy("key"))).where("a <> b")
-    return matches.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance).select("a", "b").distinct()
+    probes = probes[0].unionByName(probes[1])
+    links = entries.join(crowded, place, "left_anti").join(probes, place).where(
+        (F.col("a") != F.col("b")) & (_distance("a", "b") <= max_distance)).select("a", "b")
+    if not crowded.isEmpty():
+        meeting = entries.unionByName(probes.withColumnRenamed("a", "b")).join(crowded, place, "left_semi")
+        links = links.unionByName(_crowd_links(meeting.select("b").distinct(), max_distance))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
-    max_distance: int = MAX_DISTANCE,
+    max_distance: int = DISTANCE,
 ) -> DataFrame:
     """``id_col, fingerprint, component_id`` for each row.
 

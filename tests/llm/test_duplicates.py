@@ -76,11 +76,11 @@ def brute_fingerprint(text):
     return sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
 
 
-def brute_groups(values: dict) -> dict:
-    """The smallest key reachable over values that differ in two bits or fewer."""
+def brute_groups(values: dict, distance: int = 2) -> dict:
+    """The smallest key reachable over values that differ in ``distance`` bits or fewer."""
     near, smallest = defaultdict(list), {}
     for a, x in values.items():
-        near[a] = [b for b, y in values.items() if (x ^ y).bit_count() <= 2]
+        near[a] = [b for b, y in values.items() if (x ^ y).bit_count() <= distance]
     for start in sorted(values):
         waiting = [] if start in smallest else [start]
         while waiting:
@@ -112,7 +112,9 @@ def test_near_duplicate_job_on_documents(spark, tiny):
     assert sorted(map(tuple, got)) == sorted((i, f"{p:016x}", groups[i]) for i, p in prints.items())
 
 
-def test_fingerprints_link_in_chains_and_clusters(spark):
+@pytest.mark.parametrize("crowd", [0, 3, 256])
+@pytest.mark.parametrize("distance", [1, 2, 3, 4])
+def test_fingerprints_link_in_chains_and_clusters(spark, distance, crowd):
     random = np.random.default_rng(3)
     values = [int(v) for v in random.integers(0, 2**64, 30, np.uint64)]
     for value in values[:10]:
@@ -120,9 +122,11 @@ def test_fingerprints_link_in_chains_and_clusters(spark):
             value ^= (1 << int(random.integers(64))) | (1 << int(random.integers(64)))
             values.append(value)
     signed = {v - (v >> 63 << 64): v for v in values}
-    links = near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    links = near_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance, crowd).collect()
+    assert all((signed[a] ^ signed[b]).bit_count() <= distance for a, b in links)
+    links = spark.createDataFrame(links, "a long, b long")
     roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
-    expected = brute_groups(signed)
+    expected = brute_groups(signed, distance)
     groups = lambda of: {frozenset(v for v in signed if of(v) == root) for root in {of(v) for v in signed}}
     assert groups(lambda v: roots.get(v, v)) == groups(expected.__getitem__)
 
@@ -133,7 +137,7 @@ def test_maximum_distance_is_kept_and_checked(spark):
     assert links(0) == set() and links(1) == {frozenset({0, 1}), frozenset({1, 3})}
     assert frozenset({0b11000, 0b11110}) in links(2)
     with pytest.raises(ValueError):
-        near_fingerprints(values, 3)
+        near_fingerprints(values, 5)
 
 
 def test_long_texts_are_counted_in_parts_without_a_difference():
