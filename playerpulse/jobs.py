@@ -7,6 +7,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,16 @@ from playerpulse.operators import players as P
 from playerpulse.operators import quality as Q
 from playerpulse.operators import sequencing as S
 from playerpulse.operators.rule_impact import cleaning_rule_impact as _rule_impact
+from playerpulse.operators.simulation import simulate_event_log as _simulate
 from playerpulse.plans.cleaning_job import cleaning_stats as _cleaning_stats
 from playerpulse.plans.dashboard import daily_metrics as _daily_metrics
 from playerpulse.plans.dashboard import metrics_from_events
 from playerpulse.plans import storage
+from playerpulse.plans.player_lapse import player_lapse_scores as _lapse_scores
 from playerpulse.plans.player_summaries import add_to_player_summaries, monthly_active_players
 from playerpulse.rules import rules_from_table
-from playerpulse.tables import CLEANING_RULES, EVENT_STORE, FILE_DELIVERIES, load, raw_events
+from playerpulse.sources.events_io import write_events_csv
+from playerpulse.tables import CLEANING_RULES, EVENT_STORE, FILE_DELIVERIES, checkpoint_folder, load, raw_events
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,3 +418,21 @@ def cleaning_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidate_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and older stored events as one table that holds each event once."""
     return storage.consolidate_event_history(spark, raw_events(spark, data_dir), _store(spark, data_dir), "event_history")
+
+
+# Forecasts and load tests --------------------------------------------------------
+
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return f"{checkpoint_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def player_lapse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each player is to stop playing, learned from earlier dates."""
+    return _lapse_scores(_cleaned(spark, data_dir), _new_folder(spark, "player-lapse-model"))
+
+
+def simulate_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A simulated log for the players of the raw events, written as CSV as well."""
+    log = _simulate(_cleaned(spark, data_dir).select("player_id"))
+    write_events_csv(log, _new_folder(spark, "simulated-events"))
+    return log
