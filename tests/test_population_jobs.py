@@ -92,7 +92,7 @@ def sent(spark, rows):
     return table.withColumns({"event_date": F.to_date("event_timestamp"), "event_hour": F.hour("event_timestamp")}).select(*CLEANED_COLUMNS)
 
 
-def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, scratch, monkeypatch):
+def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, monkeypatch):
     table = f"merged_{uuid4().hex[:8]}"
     merges = [
         [(f"e{n}", 1 + n % 3, 5) for n in range(40)], [], [(f"e{n}", 2, 4) for n in range(0, 60, 3)], [("e1", 1, 1), ("e1", 4, 1), ("e99", 5, 1)],
@@ -100,7 +100,7 @@ def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, s
     expected: dict[str, tuple] = {}
 
     def merge(rows):
-        merged_events.merge_events(spark, table, scratch, sent(spark, rows).repartition(3))
+        merged_events.merge_events(spark, table, sent(spark, rows).repartition(3))
         for i, *time in rows:
             expected[i] = min(expected.get(i, (99,)), tuple(time))
 
@@ -109,9 +109,11 @@ def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, s
         assert len(found) == len(expected)
         return {r["event_id"]: (r["event_timestamp"].day, r["event_timestamp"].hour) for r in found}
 
-    merged_events.merge_events(spark, table, scratch, sent(spark, [("e0", 1, 1)]).limit(0))
-    assert held() == {} and merged_events.compact_events(spark, table, scratch).count() == 0
-    for rows in merges:
+    merged_events.merge_events(spark, table, sent(spark, [("e0", 1, 1)]).limit(0))
+    assert held() == {} and merged_events.compact_events(spark, table).count() == 0
+    merge(merges[0])
+    merged_events.compact_events(spark, table, max_events=1000)
+    for rows in merges[1:]:
         merge(rows)
     assert held() == expected
     reader = merged_events.read_merged_events(spark, table)
@@ -119,20 +121,22 @@ def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, s
     with monkeypatch.context() as broken:
         broken.setattr(merged_events, "_numbered_files", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            merged_events.compact_events(spark, table, scratch, max_events=7)
+            merged_events.compact_events(spark, table, max_events=7)
     assert held() == expected
 
     def check(report):
         per_day = Counter(day for day, _ in expected.values())
         assert {r["event_date"].day: (r["events"], r["files_after"]) for r in report} == {d: (n, ceil(n / 7)) for d, n in per_day.items()}
 
-    first = merged_events.compact_events(spark, table, scratch, max_events=7).collect()
+    first = merged_events.compact_events(spark, table, max_events=7).collect()
     check(first)
     assert held() == expected == held(reader) == held(spark.table(table))
-    again = merged_events.compact_events(spark, table, scratch, max_events=7).collect()
+    files = spark.table(table).groupBy(F.input_file_name().alias("file")).agg(F.count_distinct("event_date").alias("dates"), F.count("*").alias("n"))
+    assert all(r["dates"] == 1 and r["n"] <= 7 for r in files.collect())
+    again = merged_events.compact_events(spark, table, max_events=7).collect()
     assert all(r["files_before"] == r["files_after"] for r in again)
     check(again)
     merge([("e2", 1, 0), ("new", 9, 9)])
     assert held() == expected
-    check(merged_events.compact_events(spark, table, scratch, max_events=7).collect())
+    check(merged_events.compact_events(spark, table, max_events=7).collect())
     assert held() == expected
