@@ -114,17 +114,15 @@ def social_events(events: DataFrame) -> DataFrame:
     return events_of_type(events, SOCIAL)
 
 
-def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per player (null included), non-null date and extra ``keys``.
+def player_day_parts(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Bounds and sums of ``events`` per player, non-null date and extra ``keys``.
 
-    Columns: ``first_ts``, ``last_ts``, ``events`` (rows with a timestamp),
-    ``rows``, ``purchases``, ``revenue`` and ``long_revenue`` (the two parts
-    of the payload amounts' sum), ``social``, ``span_micros`` and ``session_micros`` (span raised
-    to the one-minute floor when the day is a session, else null).
+    Parts of several sets of events can be stored, and :func:`merge_player_days`
+    adds them up without their events.
     """
     is_purchase = F.col("event_type") == F.lit(PURCHASE)
     is_social = F.col("event_type") == F.lit(SOCIAL)
-    day = (
+    return (
         events.where(F.col("event_date").isNotNull())
         .groupBy(*keys, "player_id", "event_date")
         .agg(
@@ -137,14 +135,37 @@ def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame
             F.count(F.when(is_social, 1)).alias("social"),
         )
     )
+
+
+def _with_sessions(days: DataFrame) -> DataFrame:
     span = micros_between(F.col("first_ts"), F.col("last_ts"))
     is_session = F.col("player_id").isNotNull() & (F.col("events") > 1)
-    return day.withColumns({
+    return days.withColumns({
         "span_micros": span,
         "session_micros": F.when(is_session, F.greatest(span, F.lit(MIN_SESSION_MICROS))),
     })
 
 
+def merge_player_days(parts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The :func:`player_day_summary` of all events whose parts are given."""
+    sums = [F.sum(name).alias(name) for name in ("events", "rows", "purchases", "revenue", "long_revenue", "social")]
+    return _with_sessions(
+        parts.groupBy(*keys, "player_id", "event_date")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums)
+    )
+
+
+def player_day_summary(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per player (null included), non-null date and extra ``keys``.
+
+    Columns: ``first_ts``, ``last_ts``, ``events`` (rows with a timestamp),
+    ``rows``, ``purchases``, ``revenue`` and ``long_revenue`` (the two parts
+    of the payload amounts' sum), ``social``, ``span_micros`` and ``session_micros`` (span raised
+    to the one-minute floor when the day is a session, else null).
+    """
+    return _with_sessions(player_day_parts(events, keys))
+
+
 def player_day_spans(events: DataFrame) -> DataFrame:
     """First and last event time and event count per non-null player and day."""
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import cleaning as C
 from playerpulse.plans import cleaning_job, storage
+from playerpulse.plans.dashboard import metrics_from_events
 from playerpulse.sources import events_io
 from playerpulse.streaming import incremental as S
 
@@ -213,6 +214,45 @@ def test_progress_log_has_more_pieces_than_spark_keeps(spark, scratch):
     assert sorted(rows) == [(i, 1, 1) for i in range(12)]
 
 
+def test_piece_log_lasts_over_restarts(spark, scratch):
+    inbox, out, ckpt, log = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt", "log"))
+    line = "E{},P1,2023-01-01 10:00:00,Login,,PC,Peru\n"
+    for run in range(3):
+        for n in range(2 if run < 2 else 0):  # the last run finds no new file
+            _write(inbox, f"{run}{n}.csv", HEADER + line.format(f"{run}{n}") * 2)
+        S.await_with_log(S.clean_incremental(spark, inbox, out, ckpt, max_files_per_trigger=1, log=log))
+    assert sorted(map(tuple, S.read_piece_log(spark, log).collect())) == [(n, 2, 1) for n in range(4)]
+    # A piece that was never logged is still listed.
+    spark.createDataFrame([(5, 3, 3)], S.PROGRESS_SCHEMA).write.mode("append").parquet(log)
+    assert sorted(map(tuple, S.read_piece_log(spark, log).collect()))[4:] == [(4, None, None), (5, 3, 3)]
+
+
+def test_streamed_series_add_up_stored_parts(spark, scratch):
+    """Series over pieces, late events and a restart equal the batch; a retried piece changes nothing."""
+    inbox = os.path.join(scratch, "inbox")
+    pieces = [
+        "E1,P1,2023-01-01 10:00:00,Login,,PC,Peru\nE2,P2,2023-01-01 10:10:00,InAppPurchase,Amount:$4.99,PC,Peru\n",
+        "E3,P1,2023-01-02 09:00:00,SocialInteraction,Action:Chat,PC,Peru\nE2,P2,2023-01-01 10:10:00,InAppPurchase,Amount:$4.99,PC,Peru\n",
+        "E4,P1,2023-01-01 10:45:00,SocialInteraction,Action:Chat,PC,Peru\nE5,P2,2023-01-01 10:59:00,InAppPurchase,Amount:$0.01,iOS,Peru\n",
+    ]
+    jobs = {"metrics": (S.streaming_daily_metrics, S.read_daily_metrics), "hours": (S.streaming_hourly_active_users, S.read_hourly_active_users)}
+    for n, piece in enumerate(pieces):
+        _write(inbox, f"{n}.csv", HEADER + piece)
+        for name, (start, _) in jobs.items():
+            work, out, ckpt = (f"{scratch}/{name}-{part}" for part in ("work", "out", "ckpt"))
+            start(spark, inbox, work, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    found = {name: sorted(map(tuple, read(spark, f"{scratch}/{name}-out").collect())) for name, (_, read) in jobs.items()}
+    cleaned = C.clean_events(events_io.read_events_csv(spark, inbox))
+    assert found["metrics"] == sorted(map(tuple, metrics_from_events(cleaned).select("metric", "date", "value").collect()))
+    hour = lambda day, clock: dt.datetime(2023, 1, day, clock)
+    assert found["hours"] == [(hour(1, 10), 4, 2), (hour(2, 9), 1, 1)]
+    parts = f"{scratch}/metrics-work/parts"
+    assert "event_details" not in spark.read.parquet(parts).columns
+    last = cleaned.where(F.col("event_id").isin("E4", "E5"))
+    S._refresh_by_date(last, 2, parts, f"{scratch}/metrics-out", S.player_day_parts, S._metrics_of_parts, "date")
+    assert sorted(map(tuple, S.read_daily_metrics(spark, f"{scratch}/metrics-out").collect())) == found["metrics"]
+
+
 SHORT_HEADER = "country,timestamp,event_id,note,type,player_id,LOCATION\n"  # names of a game version, reordered, with two more columns
 
 
