@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ STATES_AT_ONCE = 2_000_000
 SAMPLES_PER_RANGE = 32
 #: Tasks that share the lookups in one range.
 LOOKUP_SHARES = 8
+LOOKUPS_AT_ONCE = 10_000
 RANKING_SHARES = 64
 
 _PORTION = 1 << 20
@@ -204,7 +205,7 @@ def score_cuts(frequent: DataFrame, bounds: list[Phrase]) -> DataFrame:
         for batch in batches:
             for number, data in zip(batch.column("range").to_pylist(), batch.column("automaton")):
                 rows = _cuts(number, CountAutomaton.from_bytes(data.as_buffer()), shared.value)
-                while part := [row for row, _ in zip(rows, range(10_000))]:
+                while part := list(islice(rows, LOOKUPS_AT_ONCE)):
                     yield pa.RecordBatch.from_pylist(part, _LOOKUP)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

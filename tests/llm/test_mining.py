@@ -71,6 +71,14 @@ def test_collocations(spark, max_words, top, per_range):
     assert sorted(map(tuple, got.collect())) == sorted(brute_collocations(rows, max_words, 10, top))
 
 
+def test_collocations_keep_every_cut_of_more_phrases_than_a_batch_holds(spark):
+    # Made up: each phrase "an bn cn" scores less by its second cut, since "cn" also stands alone.
+    text = "\n".join(f"a{n} b{n} c{n}\nc{n}" for n in range(6000))
+    got = collocations(texts_table(spark, [("en", "web", text)] * 10), top=10_000)
+    rows = got.where(F.size(F.split("phrase", " ")) == 3).select("a", "l", "r", "score").distinct().collect()
+    assert got.count() == 6000 and [tuple(row) for row in rows] == [(10, 10, 20, 500_000)]
+
+
 def test_automata_of_parts_add_up_to_that_of_the_whole():
     texts = [(lang or "", text or "") for lang, _, text in random_texts(10)]
     whole, = count_phrases(texts, 3)
