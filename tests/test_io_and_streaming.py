@@ -78,6 +78,24 @@ def test_large_file_is_shared_by_tasks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_many_files_are_looked_up_in_few_tasks(spark, scratch):
+    src = os.path.join(scratch, "in")
+    for n in range(40):
+        _write(src, f"{n}.csv", HEADER + f"E{n},P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    context, name = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    context.setJobGroup("look-up", "reading 40 files")
+    try:
+        events = events_io.read_events_csv(spark, src)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("look-up") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism * 4
+    assert spark.conf.get(name) == before
+    assert {r["event_id"] for r in events.collect()} == {f"E{n}" for n in range(40)}
+
+
 def test_repair_keeps_rows_columns_and_the_old_table(spark):
     schema = ("event_id string, event_timestamp string, event_type string, event_details string, "
               "purchase_amount double, event_hour int, note string, event_date date")
