@@ -51,6 +51,9 @@ def simulate_event_log(players: DataFrame, seed: int = 42) -> DataFrame:
 
     known = players.select("player_id").where("player_id is not null").distinct()
     numbered = _first_ids(known.withColumn("n", draw("events", EVENTS_PER_PLAYER)))
+    # Players are few bytes each, so Spark would leave them, and all their events, to a single task.
+    tasks = players.sparkSession.sparkContext.defaultParallelism * 4
+    numbered = numbered.repartitionByRange(tasks, "first").sortWithinPartitions("first")
     times = F.transform(F.sequence(F.lit(1), F.col("n")), lambda event: draw("time", (0, SECONDS), event))
     place = F.col("place")
     events = numbered.select("*", F.posexplode(F.array_sort(times)).alias("place", "seconds")).withColumn(

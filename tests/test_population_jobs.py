@@ -55,6 +55,12 @@ def test_simulated_log_depends_on_its_seed_only(spark):
     assert simulation.simulate_event_log(players.limit(0)).count() == 0
 
 
+def test_simulated_log_is_made_by_many_tasks(spark):
+    players = spark.range(400).select(F.col("id").cast("string").alias("player_id"))
+    tasks = simulation.simulate_event_log(players).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 8 and max(r["count"] for r in tasks) < 0.25 * sum(r["count"] for r in tasks)
+
+
 def share_in_order(rows, score):
     """Share of pairs of a lapsed and another player in which the lapsed one scores higher."""
     lapsed, others = ([score(r) for r in rows if r["lapsed"] == kind] for kind in (True, False))
