@@ -216,6 +216,31 @@ def test_incremental_cleaning_equals_batch_across_restart(spark, scratch):
     assert all(r["rows_kept"] <= r["rows_read"] for r in log)
 
 
+def test_stream_state_is_split_by_cores(spark, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    _write(inbox, "a.csv", HEADER + "E1,P1,2023-01-01 10:00:00,Login,,PC,Peru\n")
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 40)
+    try:
+        q = S.clean_incremental(spark, inbox, out, ckpt)
+        q.awaitTermination()
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert q.recentProgress[0].stateOperators[0].numShufflePartitions == S.MIN_STATE_PARTITIONS
+
+
+def test_stream_writes_one_file_per_date_and_piece(spark, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
+    lines = [f"E{n},P1,2023-01-0{1 + n % 2} 10:00:00,Login,,PC,Peru\n" for n in range(100)]
+    for n in range(2):
+        _write(inbox, f"{n}.csv", HEADER + "".join(lines[n * 50:(n + 1) * 50]))
+    S.clean_incremental(spark, inbox, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    files = S.read_cleaned_output(spark, out).groupBy("event_date", F.input_file_name()).count().collect()
+    assert [r["count"] for r in files] == [25] * 4
+
+
 def test_progress_log_has_more_pieces_than_spark_keeps(spark, scratch):
     inbox, out, ckpt = (os.path.join(scratch, n) for n in ("inbox", "out", "ckpt"))
     for i in range(12):
