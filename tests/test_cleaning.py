@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.operators import cleaning as C
 from playerpulse.plans.cleaning_job import cleaning_stats
-from playerpulse.rules import CleaningRules, rules_from_table
+from playerpulse.rules import EVENT_COLUMNS, CleaningRules, rules_from_table
 
 RAW_SCHEMA = ("event_id string, player_id string, event_timestamp string, event_type string, "
               "event_details string, device_type string, location string")
@@ -130,3 +130,11 @@ def test_result_does_not_depend_on_partitioning(raw):
     for n in (1, 3, 7):
         again = sorted(tuple(r) for r in C.clean_events(raw.repartition(n)).collect())
         assert again == base
+
+
+def test_repeats_are_looked_for_after_the_shuffle_only(spark):
+    raw = spark.createDataFrame([("E1", "P1", "2023-01-01 10:00:00", "Login", "", "PC", "Peru")] * 3, list(EVENT_COLUMNS))
+    cleaned = C.clean_events(raw)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert cleaned.count() == 1
