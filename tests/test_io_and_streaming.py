@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -314,3 +315,23 @@ def test_stream_reads_each_file_by_its_own_header(spark, scratch):
     _write(inbox, "bad.csv", "event_id,player_id,event_type\nE1,P1,Login\n")
     with pytest.raises(StreamingQueryException, match="bad.csv: missing required column: event_timestamp"):
         S.clean_incremental(spark, inbox, out, checkpoint, mixed_headers=True).awaitTermination()
+
+
+def test_reports_are_read_only_when_there_is_a_new_one():
+    class Query:
+        lastProgress = SimpleNamespace(batchId=0, timestamp="2023-01-01T00:00:00.000Z")
+        looks = reads = 0
+
+        @property
+        def isActive(self):
+            self.looks += 1
+            return self.looks < 5
+
+        @property
+        def recentProgress(self):
+            self.reads += 1
+            return []
+
+    query = Query()
+    S.PieceCounts(query).join()
+    assert query.reads == 2
