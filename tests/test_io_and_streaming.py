@@ -335,3 +335,22 @@ def test_reports_are_read_only_when_there_is_a_new_one():
     query = Query()
     S.PieceCounts(query).join()
     assert query.reads == 2
+
+
+def test_a_piece_of_a_series_takes_few_jobs(spark, scratch):
+    columns = ["event_date", "event_timestamp", "player_id"]
+    events = spark.createDataFrame([(dt.date(2023, 1, 1), dt.datetime(2023, 1, 1, 10), "P1")], columns)
+    context = spark.sparkContext
+
+    def jobs_of(piece, n):
+        context.setJobGroup(f"{scratch}-{n}", "a piece")
+        try:
+            S._refresh_by_date(piece, n, f"{scratch}/parts", f"{scratch}/out", S.player_hours, S.hourly_active_users, "event_date")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"{scratch}-{n}"))
+
+    # No job runs just to learn the dates of the piece or the columns of its parts.
+    assert jobs_of(events, 0) <= 7
+    jobs_of(events.limit(0), 1)
+    assert [r["events"] for r in S.read_hourly_active_users(spark, f"{scratch}/out").collect()] == [1]
