@@ -138,3 +138,12 @@ def test_repeats_are_looked_for_after_the_shuffle_only(spark):
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
     assert cleaned.count() == 1
+
+
+def test_distinct_rows_are_looked_for_after_the_shuffle_only(spark):
+    rows = spark.createDataFrame([("E1", None), ("E1", None), ("E1", "b")], "event_id string, `a.b` string")
+    distinct = C.dedup_rows(rows)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert distinct.columns == rows.columns
+    assert sorted(map(tuple, distinct.collect()), key=str) == [("E1", "b"), ("E1", None)]
