@@ -216,7 +216,8 @@ def classify_rows(raw: DataFrame, rules: CleaningRules | None = None) -> DataFra
     rules = rules or CleaningRules()
     text = null_tokens(raw.select(*EVENT_COLUMNS), rules.null_tokens)
     return (
-        text.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        # Grouping before the shuffle as well would keep a whole scan split in memory.
+        text.repartition(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("reason", rejection_reason(rules))
     )
 
@@ -245,7 +246,8 @@ def quarantine(raw: DataFrame, rules: CleaningRules | None = None) -> DataFrame:
     """
     rules = rules or CleaningRules()
     text = null_tokens(raw.select(*EVENT_COLUMNS, "source_file"), rules.null_tokens)
-    per_file = text.groupBy(*EVENT_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    # Equal rows of all files meet once, for both the count per file and the choice of the first file.
+    per_file = text.repartition(*EVENT_COLUMNS).groupBy(*EVENT_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
     same_row = Window.partitionBy(*[F.col(c) for c in EVENT_COLUMNS])
     first_file = F.min("source_file").over(same_row)
     marked = per_file.withColumns({

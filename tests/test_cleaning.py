@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerpulse.operators import cleaning as C
+from playerpulse.operators.quality import quarantine
 from playerpulse.plans.cleaning_job import cleaning_stats
 from playerpulse.rules import EVENT_COLUMNS, CleaningRules, rules_from_table
 
@@ -147,3 +148,12 @@ def test_distinct_rows_are_looked_for_after_the_shuffle_only(spark):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
     assert distinct.columns == rows.columns
     assert sorted(map(tuple, distinct.collect()), key=str) == [("E1", "b"), ("E1", None)]
+
+
+def test_rejected_rows_cross_one_shuffle(spark):
+    line = ("E1", "P1", "2023-01-01 10:00:00", "Login", "", "PC", "Peru")
+    raw = spark.createDataFrame([(*line, "b"), (*line, "a"), (*line, "a"), (None, *line[1:], "a")], [*EVENT_COLUMNS, "source_file"])
+    rejected = quarantine(raw)
+    plan = rejected._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+    assert sorted((r["source_file"], r["reason"]) for r in rejected.collect()) == [("a", "duplicate"), ("a", "null_key"), ("b", "duplicate")]
