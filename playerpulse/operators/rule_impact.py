@@ -74,6 +74,8 @@ def cleaning_rule_impact(raw: DataFrame, rule_table: DataFrame) -> DataFrame:
         *EVENT_COLUMNS, ((kinds == 0) & F.col("_token").isNull()).alias("_now"),
         F.when(F.col("_token").isNotNull(), F.array("_token")).otherwise(F.concat(*needs)).alias("_rules"),
     )
+    # Equal rows meet first: grouping before the shuffle as well would keep a whole scan split in memory.
+    rows = rows.repartition(*EVENT_COLUMNS)
     if tokens:
         distinct = rows.groupBy(*EVENT_COLUMNS).agg(F.bool_or("_now").alias("_now"), F.flatten(F.collect_set("_rules")).alias("_rules"))
     else:

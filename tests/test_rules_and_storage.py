@@ -111,3 +111,10 @@ def test_amounts_of_any_length_are_rounded_once(spark):
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "a string").select(cents_text(F.col("a"))).collect()]
     with localcontext(prec=200):
         assert got == [None if t is None else str(Decimal(t).quantize(Decimal("0.01"), ROUND_HALF_UP)) for t in texts]
+
+
+def test_rule_impact_groups_rows_after_the_shuffle_only(spark):
+    raw = spark.createDataFrame([("E1", "P1", "2023-01-01 10:00:00", "Login", "", "PC", "Peru")] * 3, list(EVENT_COLUMNS))
+    impact = cleaning_rule_impact(raw, spark.createDataFrame([*ENABLED, (99, "device_type", "Toaster", None, False)], RULES))
+    scan = impact._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(event_id")
+    assert len(scan) == 2 and "Aggregate" not in scan[1]
