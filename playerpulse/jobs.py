@@ -49,6 +49,11 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_events(raw_events(spark, data_dir))
 
 
+def _cleaned_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events for jobs that take each player's day or week once, and with it exact repeats."""
+    return C.clean_events(raw_events(spark, data_dir), drop_repeats=False)
+
+
 # Cleaning -------------------------------------------------------------------
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +327,7 @@ def retention_by_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players per day, week and month up to each date, and stickiness."""
-    return P.rolling_active_users(_cleaned(spark, data_dir))
+    return P.rolling_active_users(_cleaned_with_repeats(spark, data_dir))
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,9 @@ def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, m
     assert held() == expected
     check(merged_events.compact_events(spark, table, max_events=7).collect())
     assert held() == expected
+
+
+@pytest.mark.parametrize("job", [jobs.rolling_active_users])
+def test_only_player_dates_are_shuffled(spark, tiny, job):
+    plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(player_id" in plan and "Exchange hashpartitioning(event_id" not in plan
