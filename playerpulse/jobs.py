@@ -342,7 +342,7 @@ def level_progression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_player_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week, active players who are new, stayed or came back, and those lost."""
-    return P.weekly_player_flow(_cleaned(spark, data_dir))
+    return P.weekly_player_flow(_cleaned_with_repeats(spark, data_dir))
 
 
 def revenue_by_level_reached(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def test_merged_table_holds_each_event_once_before_and_after_compaction(spark, m
     assert held() == expected
 
 
-@pytest.mark.parametrize("job", [jobs.rolling_active_users])
+@pytest.mark.parametrize("job", [jobs.rolling_active_users, jobs.weekly_player_flow])
 def test_only_player_dates_are_shuffled(spark, tiny, job):
     plan = job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(player_id" in plan and "Exchange hashpartitioning(event_id" not in plan
